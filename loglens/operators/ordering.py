@@ -45,3 +45,26 @@ def with_positions(
         .withColumn(name, F.col("_off") + F.col("_local") + F.lit(start))
         .drop("_pid", "_local", "_off")
     )
+
+
+def with_group_positions(
+    df: DataFrame,
+    groups: list[str],
+    order: list[Column | str],
+    name: str = "pos",
+    partitions: int | None = None,
+    start: int = 1,
+) -> DataFrame:
+    """Position of each row within its group (first row = ``start``).
+
+    Uses one global order over (groups, order), so a group holding a third
+    of all rows is still spread over many tasks; the first position of each
+    group comes from a pre-aggregated ``min`` per group.
+    """
+    pos = with_positions(df, [*groups, *order], "_gpos", partitions, start=0)
+    firsts = pos.groupBy(*groups).agg(F.min("_gpos").alias("_gfirst"))
+    return (
+        pos.join(firsts, groups)
+        .withColumn(name, F.col("_gpos") - F.col("_gfirst") + F.lit(start))
+        .drop("_gpos", "_gfirst")
+    )

@@ -37,7 +37,7 @@ BROWSER_POPULARITY_SQL = f"""
 WITH logs AS ({LOGS_SQL}),
 c AS (SELECT info, count(*) AS requests FROM logs WHERE ip IS NOT NULL GROUP BY info)
 SELECT info, requests,
-       CAST(row_number() OVER (ORDER BY requests DESC, info COLLATE "C" ASC) AS INTEGER) AS rank
+       CAST(row_number() OVER (ORDER BY requests DESC, info ASC) AS INTEGER) AS rank
 FROM c
 """
 
@@ -50,7 +50,7 @@ TOP_IPS_SQL = f"""
 WITH access AS ({ACCESS_SQL}),
 c AS (SELECT ip, count(*) AS requests FROM access WHERE contains(ip, '4') GROUP BY ip)
 SELECT ip, requests, CAST(rank AS INTEGER) AS rank FROM (
-  SELECT ip, requests, row_number() OVER (ORDER BY requests DESC, ip COLLATE "C") AS rank FROM c)
+  SELECT ip, requests, row_number() OVER (ORDER BY requests DESC, ip) AS rank FROM c)
 WHERE rank <= 10
 """
 
@@ -221,3 +221,38 @@ SELECT line_id, nullif(f[1], '\\N') AS ip, TRY_CAST(nullif(f[2], '\\N') AS INTEG
        TRY_CAST(nullif(f[5], '\\N') AS INTEGER) AS response_code, nullif(f[6], '\\N') AS info
 FROM p
 """
+
+
+def custom_mean_size(spark: SparkSession, folder: str, splits: int | None = None) -> DataFrame:
+    """Mean size per response code through a user-written aggregate.
+
+    The Python aggregate runs per (response_code, split), where the split is
+    a hash of line_id over as many values as the input has partitions, so no
+    call receives more than about one input partition of rows; the partial
+    means are merged by built-in weighted sums.
+    """
+    import uuid
+
+    from loglens.operators.extensions import register_mean_aggregate
+
+    register_mean_aggregate(spark, "mean_of", "count_of")
+    logs = C.logs(spark, folder)
+    n = splits or max(1, logs.rdd.getNumPartitions())
+    view = f"logs_{uuid.uuid4().hex[:8]}"
+    logs.createOrReplaceTempView(view)
+    return spark.sql(f"""
+        WITH part AS (
+          SELECT response_code, count_of(size) AS n, mean_of(size) AS m
+          FROM (SELECT response_code, size, pmod(xxhash64(line_id), {n}) AS split
+                FROM {view} WHERE size IS NOT NULL)
+          GROUP BY response_code, split)
+        SELECT response_code, CAST(sum(n) AS BIGINT) AS sized, sum(m * n) / sum(n) AS mean_size
+        FROM part GROUP BY response_code
+    """)
+
+
+CUSTOM_MEAN_SIZE_SQL = f"""
+WITH logs AS ({LOGS_SQL})
+SELECT response_code, count(size) AS sized, avg(size) AS mean_size FROM logs WHERE size IS NOT NULL
+GROUP BY response_code
+"""
