@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators.ordering import with_group_positions, with_positions
+from loglens.session import path_exists
 
 
 def end_offsets(messages: DataFrame) -> DataFrame:
@@ -50,10 +51,7 @@ def to_messages(lines: DataFrame, partitions: int = 6) -> DataFrame:
 
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
     """The log at ``path``, or None when nothing was written there yet."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return spark.read.parquet(path) if fs.exists(hpath) else None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def append_messages(lines: DataFrame, path: str, partitions: int = 6) -> None:
