@@ -102,10 +102,18 @@ def publish(spark: SparkSession, table: str, path: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.`{path}`")
 
 
+def key_range_rows(table: DataFrame, tag: str, start: int, end: int) -> DataFrame:
+    """Rows of one tag with start <= user_id <= end.
+
+    On the stored table the tag test is a partition filter (one folder is
+    listed) and the user_id range is pushed to the Parquet reader.
+    """
+    return table.where((F.col("tag") == tag) & F.col("user_id").between(start, end))
+
+
 def key_range_scan(table: DataFrame, tag: str, start: int, end: int) -> DataFrame:
     """Rows of one tag with start <= user_id <= end, numbered by user_id."""
-    rows = table.where((F.col("tag") == tag) & F.col("user_id").between(start, end))
-    return with_positions(rows, ["user_id"], "seq")
+    return with_positions(key_range_rows(table, tag, start, end), ["user_id"], "seq")
 
 
 def key_lookup(table: DataFrame, keys: DataFrame, columns: list[str], key: list[str] = VIDEO_KEY) -> DataFrame:

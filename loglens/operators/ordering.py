@@ -27,24 +27,35 @@ def with_positions(
     name: str = "pos",
     partitions: int | None = None,
     start: int = 1,
+    partition_col: str | None = None,
 ) -> DataFrame:
-    """Add ``name``: the row's position in ``order`` (first row = ``start``)."""
+    """Add ``name``: the row's position in ``order`` (first row = ``start``).
+
+    The range-partitioned, numbered rows are checkpointed once to the
+    session's checkpoint folder: partition numbers and in-partition row
+    numbers are then fixed values that every later use reads back, even if
+    an executor is lost and a task reruns.  With ``partition_col`` the range
+    partition number is kept in that column, so callers can run further
+    per-partition scans in position order.
+    """
     n = _partitions(df, partitions)
-    # An explicit partition count keeps adaptive execution from coalescing
-    # the range partitions, so partition ids stay stable across both uses.
+    pid = F.spark_partition_id()
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    tagged = (
+        ranged.withColumn("_pid", pid)
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33))
+        .checkpoint(eager=True)
     )
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a bounded table.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (
-        tagged.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, F.col("_off") + F.col("_local") + F.lit(start))
-        .drop("_pid", "_local", "_off")
+    out = tagged.join(F.broadcast(offsets), "_pid").withColumn(
+        name, F.col("_off") + F.col("_local") + F.lit(start)
     )
+    if partition_col:
+        out = out.withColumnRenamed("_pid", partition_col)
+    return out.drop("_pid", "_local", "_off")
 
 
 def with_group_positions(

@@ -61,27 +61,20 @@ def random_groups(ids: DataFrame, seed: int, max_size: int = 5, partitions: int
     inside each range partition and carried across partitions through a
     one-row-per-partition table.
     """
-    n = _partitions(ids, partitions)
     e = numbered_entries(ids, partitions).select(
         "id", "occ",
         seeded_hash(seed, "order", "id", "occ").alias("_h"),
         seeded_coin(seed, "coin", "id", "occ").alias("_coin"),
     )
-    order = ["_h", "id", "occ"]
-    ranged = e.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    )
-    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    pos = tagged.join(F.broadcast(offsets), "_pid").withColumn("pos", F.col("_off") + F.col("_local") + 1)
+    pos = with_positions(e, ["_h", "id", "occ"], "pos", partitions, partition_col="_part")
     flagged = pos.withColumn("_start", F.when(F.col("_coin") | (F.col("pos") == 1), F.col("pos")))
-    upto = Window.partitionBy("_pid").orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
+    upto = Window.partitionBy("_part").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     local_start = flagged.withColumn("_run", F.max("_start").over(upto))
-    last_start = flagged.groupBy("_pid").agg(F.max("_start").alias("_last"))
-    carry = last_start.select("_pid", F.max("_last").over(before).alias("_carry"))
-    runs = local_start.join(F.broadcast(carry), "_pid").withColumn("_run", F.coalesce("_run", "_carry"))
+    last_start = flagged.groupBy("_part").agg(F.max("_start").alias("_last"))
+    # One row per range partition: a bounded table.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_start.select("_part", F.max("_last").over(before).alias("_carry"))
+    runs = local_start.join(F.broadcast(carry), "_part").withColumn("_run", F.coalesce("_run", "_carry"))
     grouped = runs.withColumn("_chunk", F.floor((F.col("pos") - F.col("_run")) / max_size))
     groups = grouped.groupBy("_run", "_chunk").agg(F.sort_array(F.collect_list(F.struct("pos", "id"))).alias("_m"))
     return groups.select(
