@@ -30,30 +30,59 @@ ACCESS_COLUMNS = [
 ARTICLE_COLUMNS = ["line_id", "batch_file", "article_id", "text"]
 
 
-def _fits(pattern: str) -> Column:
-    return F.coalesce(F.col("value").rlike(pattern), F.lit(False))
-
-
 def _guard(fits: Column, expr: Column, name: str) -> Column:
     return F.when(fits, expr).alias(name)
 
 
+# Separator of captured groups in the one-pass parse.  A line that already
+# holds it takes the slower per-group path.
+_SEP = "\u0000"
+
+
+def _groups(pattern: str, n: int, prefix: bool = False) -> Column:
+    """array<string> of the n groups of a matching line, NULL otherwise.
+
+    One ``regexp_replace`` rewrites a matching line to its groups joined by
+    NUL and ``split`` cuts them apart, so the pattern runs once per line
+    instead of once per field.
+    """
+    v = F.col("value")
+    plain = F.instr(v, _SEP) == 0
+    whole = ("(?s)" + pattern + ".*") if prefix else pattern
+    joined = F.regexp_replace(v, whole, _SEP.join(f"${i}" for i in range(1, n + 1)))
+    return F.when(plain & (F.instr(joined, _SEP) > 0), F.split(joined, _SEP)).when(
+        ~plain & v.rlike(pattern), F.array(*[F.regexp_extract(v, pattern, i) for i in range(1, n + 1)])
+    )
+
+
+def _staged(lines: DataFrame, keep: list[str], pattern: str, n: int, prefix: bool = False) -> DataFrame:
+    """The lines with their groups in ``_g``.
+
+    The one-element generator keeps later filters on the fields above the
+    match; otherwise Catalyst would push them below it and rerun the pattern.
+    """
+    return lines.select(*keep, F.explode(F.array(_groups(pattern, n, prefix))).alias("_g"))
+
+
+def _g(i: int) -> Column:
+    return F.get(F.col("_g"), i - 1)
+
+
 def parse_user_logs(lines: DataFrame) -> DataFrame:
     """User request log: ``ip\\t\\t\\tstamp\\trequest\\tsize\\tcode\\tagent``.
 
     ``day`` is the first 8 digits of the stamp (not the file's day), ``size``
     is NULL above the int range, ``info`` is the agent's first token.
     """
-    fits = _fits(P.USER_LOG)
-    p = F.split(F.col("value"), "\t", 8)
-    return lines.select(
-        "line_id", "file_name", "value", fits.alias("fits"),
-        _guard(fits, F.get(p, 0), "ip"),
-        _guard(fits, F.substring(F.get(p, 3), 1, 8).try_cast("int"), "day"),
-        _guard(fits, F.get(p, 4), "request"),
-        _guard(fits, F.get(p, 5).try_cast("int"), "size"),
-        _guard(fits, F.get(p, 6).try_cast("int"), "response_code"),
-        _guard(fits, F.regexp_extract(F.get(p, 7), f"^({P.NWS}+)", 1), "info"),
+    st = _staged(lines, ["line_id", "file_name", "value"], P.USER_LOG, 6)
+    return st.select(
+        "line_id", "file_name", "value", F.col("_g").isNotNull().alias("fits"),
+        _g(1).alias("ip"),
+        _g(2).try_cast("int").alias("day"),
+        _g(3).alias("request"),
+        _g(4).try_cast("int").alias("size"),
+        _g(5).try_cast("int").alias("response_code"),
+        _g(6).alias("info"),
     )
 
 
@@ -64,37 +93,25 @@ def user_stamp(lines: DataFrame) -> Column:
 
 def parse_visitors(lines: DataFrame) -> DataFrame:
     """User file: ``ip\\tbrowser\\tsex\\tage[anything]``; values verbatim."""
-    fits = _fits(P.VISITOR)
-    p = F.split(F.col("value"), "\t", 4)
-    return lines.select(
-        "line_id", "value", fits.alias("fits"),
-        _guard(fits, F.get(p, 0), "ip"),
-        _guard(fits, F.get(p, 1), "browser"),
-        _guard(fits, F.get(p, 2), "sex"),
-        _guard(fits, F.regexp_extract(F.get(p, 3), r"^(\d+)", 1).try_cast("int"), "age"),
+    st = _staged(lines, ["line_id", "value"], P.VISITOR, 4)
+    return st.select(
+        "line_id", "value", F.col("_g").isNotNull().alias("fits"),
+        _g(1).alias("ip"), _g(2).alias("browser"), _g(3).alias("sex"), _g(4).try_cast("int").alias("age"),
     )
 
 
 def parse_ip_regions(lines: DataFrame) -> DataFrame:
     """Address-to-region file; region is the rest of the line, spaces kept."""
-    fits = _fits(P.IP_REGION)
-    p = F.split(F.col("value"), "\t", 2)
-    return lines.select(
-        "line_id", "value", fits.alias("fits"),
-        _guard(fits, F.get(p, 0), "ip"),
-        _guard(fits, F.get(p, 1), "region"),
-    )
+    st = _staged(lines, ["line_id", "value"], P.IP_REGION, 2)
+    return st.select("line_id", "value", F.col("_g").isNotNull().alias("fits"), _g(1).alias("ip"),
+                     _g(2).alias("region"))
 
 
 def parse_subnets(lines: DataFrame) -> DataFrame:
     """Address and mask file; both kept verbatim, not validated."""
-    fits = _fits(P.SUBNET)
-    p = F.split(F.col("value"), "\t", 2)
-    return lines.select(
-        "line_id", "value", fits.alias("fits"),
-        _guard(fits, F.get(p, 0), "ip"),
-        _guard(fits, F.get(p, 1), "mask"),
-    )
+    st = _staged(lines, ["line_id", "value"], P.SUBNET, 2)
+    return st.select("line_id", "value", F.col("_g").isNotNull().alias("fits"), _g(1).alias("ip"),
+                     _g(2).alias("mask"))
 
 
 def access_hour(ts: Column) -> Column:
@@ -114,28 +131,23 @@ def access_date(ts: Column) -> Column:
 
 def parse_access_log(lines: DataFrame) -> DataFrame:
     """Combined-format access log; a prefix must match, trailing text is ignored."""
-    v = F.col("value")
-    fits = _fits(P.ACCESS_LOG)
-
-    def g(i: int) -> Column:
-        return F.regexp_extract(v, P.ACCESS_LOG, i)
-
-    ts = F.substring_index(g(4), " ", 1)
-    req = F.regexp_extract_all(g(5), F.lit(f"({P.NUWS}+)"), 1)
-    raw_bytes = g(7)
-    cols = [
-        _guard(fits, g(1), "ip"),
-        _guard(fits, ts, "timestamp"),
-        _guard(fits, F.get(req, 0), "request_type"),
-        _guard(fits, F.get(req, 1), "request_url"),
-        _guard(fits, g(6), "status"),
-        _guard(fits, F.when(raw_bytes.rlike(r"^\d+$"), raw_bytes.try_cast("bigint")), "bytes"),
-        _guard(fits, g(8), "referer"),
-        _guard(fits, g(9), "user_agent"),
-        _guard(fits, access_hour(ts), "hour"),
-    ]
     extra = [c for c in ("file_name",) if c in lines.columns]
-    return lines.select("line_id", *extra, "value", fits.alias("fits"), *cols)
+    st = _staged(lines, ["line_id", *extra, "value"], P.ACCESS_LOG, 9, prefix=True)
+    ts = F.substring_index(_g(4), " ", 1)
+    req = F.regexp_extract_all(_g(5), F.lit(f"({P.NUWS}+)"), 1)
+    raw_bytes = _g(7)
+    return st.select(
+        "line_id", *extra, "value", F.col("_g").isNotNull().alias("fits"),
+        _g(1).alias("ip"),
+        ts.alias("timestamp"),
+        F.get(req, 0).alias("request_type"),
+        F.get(req, 1).alias("request_url"),
+        _g(6).alias("status"),
+        F.when(raw_bytes.rlike(r"^\d+$"), raw_bytes.try_cast("bigint")).alias("bytes"),
+        _g(8).alias("referer"),
+        _g(9).alias("user_agent"),
+        access_hour(ts).alias("hour"),
+    )
 
 
 def parse_articles(lines: DataFrame) -> DataFrame:
