@@ -37,11 +37,12 @@ def merge_video_writes(spark: SparkSession, folder: str, output: str | None = No
     """Resolve the writes before ``split_seq`` as the current table, then
     merge the later writes into a new version and publish it.
 
-    ``split_seq`` defaults to the median write_seq.
+    ``split_seq`` defaults to the median write_seq, estimated in bounded
+    memory (any split gives the same merged table).
     """
     writes = _writes(spark, folder)
     if split_seq is None:
-        split_seq = int(writes.agg(F.percentile("write_seq", 0.5)).first()[0])
+        split_seq = int(writes.agg(F.percentile_approx("write_seq", 0.5, 10000)).first()[0])
     root = output or new_work_dir(spark, "videos_versions")
     current = resolve_to(spark, writes.where(F.col("write_seq") < split_seq), f"{root}/v1")
     K.publish(spark, table, f"{root}/v1")

@@ -8,6 +8,7 @@ constants state the same reports in DuckDB SQL; tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglens.operators import weblogs as W
 from loglens.plans import common as C
@@ -167,8 +168,28 @@ FROM logs GROUP BY day
 """
 
 
-def restamp_day(spark: SparkSession, folder: str) -> DataFrame:
-    return W.restamp_day(C.logs(spark, folder), old_day=20260315, new_day=20270101)
+def restamp_day(spark: SparkSession, folder: str, old_day: int = 20260315, new_day: int | None = 20270101,
+                output: str | None = None, database: str = "weblogs") -> DataFrame:
+    """Ingest the log by day, register it, and move one day's partition to
+    another day (by default the run date when ``new_day`` is None).
+
+    Only the affected partition changes: a catalog rename when the target
+    day is new, otherwise an append of that one partition.
+    """
+    from loglens.plans.ingest import TABLES, ingest_user_logs
+    from loglens.session import new_work_dir
+    from loglens.sources import sinks
+    from loglens.sources.ingest import LOG_COLUMNS
+
+    if new_day is None:
+        new_day = int(spark.range(1).select(F.date_format(F.current_date(), "yyyyMMdd")).first()[0])
+    path = output or new_work_dir(spark, "logs_by_day")
+    ingest_user_logs(spark, folder, path)
+    table = f"{database}.logs_restamped"
+    sinks.register_table(spark, database, "logs_restamped", TABLES["user_log_lines"][2], f"{path}/kind=parsed",
+                         ["day"])
+    sinks.restamp_partition(spark, table, "day", old_day, new_day)
+    return spark.table(table).select(*LOG_COLUMNS)
 
 
 RESTAMP_DAY_SQL = f"""
@@ -227,8 +248,8 @@ def custom_mean_size(spark: SparkSession, folder: str, splits: int | None = None
     """Mean size per response code through a user-written aggregate.
 
     The Python aggregate runs per (response_code, split), where the split is
-    a hash of line_id over as many values as the input has partitions, so no
-    call receives more than about one input partition of rows; the partial
+    a hash of line_id over ``splits`` values (default: the shuffle partition
+    count; raise it with the data so each call stays small); the partial
     means are merged by built-in weighted sums.
     """
     import uuid
@@ -237,7 +258,7 @@ def custom_mean_size(spark: SparkSession, folder: str, splits: int | None = None
 
     register_mean_aggregate(spark, "mean_of", "count_of")
     logs = C.logs(spark, folder)
-    n = splits or max(1, logs.rdd.getNumPartitions())
+    n = splits or int(spark.conf.get("spark.sql.shuffle.partitions"))
     view = f"logs_{uuid.uuid4().hex[:8]}"
     logs.createOrReplaceTempView(view)
     return spark.sql(f"""

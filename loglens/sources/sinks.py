@@ -102,3 +102,25 @@ def dataset_inventory(spark: SparkSession, root: str, block_size: int = 13421772
         )
         .select("directory", "files", "bytes", (F.col("bytes") * replication).alias("replicated_bytes"), "blocks")
     )
+
+
+def restamp_partition(spark: SparkSession, table: str, column: str, old, new) -> None:
+    """Move the rows of partition ``column=old`` of a catalog table to ``new``.
+
+    When ``new`` is not a partition yet this is a catalog rename: no data
+    file is read or written.  Otherwise the old partition's rows are
+    appended to the new one and the old partition is dropped from the
+    catalog (its files stay where they are; the table is external).
+    """
+    existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    if f"{column}={old}" not in existing:
+        return
+    if f"{column}={new}" not in existing:
+        spark.sql(f"ALTER TABLE {table} PARTITION ({column}={old}) RENAME TO PARTITION ({column}={new})")
+        return
+    cols = [c for c in spark.table(table).columns if c != column]
+    spark.sql(
+        f"INSERT INTO {table} PARTITION ({column}={new}) "
+        f"SELECT {', '.join(cols)} FROM {table} WHERE {column} = {old}"
+    )
+    spark.sql(f"ALTER TABLE {table} DROP PARTITION ({column}={old})")
