@@ -33,10 +33,13 @@ TABLES = {
 
 
 def ingest_source(spark: SparkSession, folder: str, source: str, output: str,
-                  observation: Observation | None = None) -> DataFrame:
-    """Parse, write and read back one raw source."""
+                  observation: Observation | None = None,
+                  partition_by: tuple[str, ...] | None = None) -> DataFrame:
+    """Parse, write and read back one raw source (laid out by its partition
+    columns unless ``partition_by`` says otherwise)."""
     parse, columns = I.SOURCES[source]
-    _, partition_by, _ = TABLES[source]
+    if partition_by is None:
+        partition_by = TABLES[source][1]
     I.write_ingest(parse(C.lines(spark, folder, source)), output, columns, partition_by, observation)
     return I.read_ingested(spark, output, columns)
 
@@ -128,15 +131,20 @@ REGISTERED_COLUMNS = {
 }
 
 
+# Partition columns of the registered tables: only the log is laid out by day.
+REGISTERED_PARTITIONS = {"logs": ("day",)}
+
+
 def register_log_tables(spark: SparkSession, folder: str, output: str | None = None,
                         database: str = "weblogs") -> DataFrame:
     """Ingest the six sources and register them as ``database.<table>`` over
     the written files; one row per table with its columns and row count."""
     root = output or new_work_dir(spark, "registered")
     rows = []
-    for source, (table, parts, ddl) in TABLES.items():
+    for source, (table, _, ddl) in TABLES.items():
         path = f"{root}/{table}"
-        ingest_source(spark, folder, source, path)
+        parts = REGISTERED_PARTITIONS.get(table, ())
+        ingest_source(spark, folder, source, path, partition_by=parts)
         sinks.register_table(spark, database, table, ddl, f"{path}/kind=parsed", list(parts) or None)
         cols = REGISTERED_COLUMNS[table]
         registered = spark.table(f"{database}.{table}").select(*cols)
@@ -187,3 +195,15 @@ FROM s
 
 
 EXPORT_STATUS_TSV_SQL = _status_tsv_sql()
+
+
+REGISTER_LOG_TABLES_SQL = f"""
+SELECT 'logs' AS table_name, 'line_id,ip,day,request,size,response_code,info' AS columns, 'day' AS partition_columns,
+       (SELECT count(*) FROM ({LOGS_SQL})) AS row_count
+UNION ALL SELECT 'users', 'line_id,ip,browser,sex,age', '', (SELECT count(*) FROM ({USERS_SQL}))
+UNION ALL SELECT 'regions', 'line_id,ip,region', '', (SELECT count(*) FROM ({REGIONS_SQL}))
+UNION ALL SELECT 'subnets', 'line_id,ip,mask', '', (SELECT count(*) FROM ({SUBNETS_SQL}))
+UNION ALL SELECT 'access', 'line_id,ip,timestamp,request_type,request_url,status,bytes,referer,user_agent,hour', '',
+                 (SELECT count(*) FROM ({ACCESS_SQL}))
+UNION ALL SELECT 'articles', 'line_id,batch_file,article_id,text', '', (SELECT count(*) FROM ({INGEST_ARTICLES_SQL}))
+"""

@@ -31,6 +31,7 @@ CASES = [
     ("ingest_access_log", ingest.ingest_access_log, ingest.INGEST_ACCESS_LOG_SQL),
     ("ingest_articles", ingest.ingest_articles, ingest.INGEST_ARTICLES_SQL),
     ("ingest_line_counters", ingest.ingest_line_counters, ingest.INGEST_LINE_COUNTERS_SQL),
+    ("register_log_tables", ingest.register_log_tables, ingest.REGISTER_LOG_TABLES_SQL),
     ("dataset_inventory", ingest.dataset_inventory, ingest.DATASET_INVENTORY_SQL),
     ("export_status_tsv", ingest.export_status_tsv, ingest.EXPORT_STATUS_TSV_SQL),
     ("network_addresses", network.network_addresses, network.NETWORK_ADDRESSES_SQL),
