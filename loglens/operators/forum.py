@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.operators.weblogs import best_per_group
+
 
 def best_answers(posts: DataFrame) -> DataFrame:
     """Every answer tied for the top score of its question.
@@ -14,11 +16,9 @@ def best_answers(posts: DataFrame) -> DataFrame:
     with a huge number of answers does not move them all.
     """
     answers = posts.where((F.col("post_type_id") == 2) & F.col("parent_id").isNotNull())
-    w = Window.partitionBy("parent_id").orderBy(F.desc("score"))
     return (
-        answers.select("parent_id", "post_id", "owner_user_id", "score")
-        .withColumn("_r", F.rank().over(w))
-        .where(F.col("_r") == 1)
+        best_per_group(answers.select("parent_id", "post_id", "owner_user_id", "score"), ["parent_id"],
+                       [F.desc("score")], 1)
         .select(
             F.col("parent_id").alias("question_id"),
             F.col("post_id").alias("answer_id"),

@@ -31,6 +31,13 @@ def count_tokens(lines: DataFrame, tokens: Column, word: str = "word") -> DataFr
     )
 
 
+def token_count(lines: DataFrame, tokenizer: str = "whitespace", col: str = "value") -> DataFrame:
+    """Occurrences per token under one of the four tokenizers."""
+    from loglens.functions.text import tokens
+
+    return count_tokens(lines, tokens(col, tokenizer))
+
+
 def rank_by_count(counts: DataFrame, count: str = "count", word: str = "word", name: str = "rank") -> DataFrame:
     """1-based rank by count descending, then word ascending (code points)."""
     return with_positions(counts, [F.desc(count), F.asc(word)], name)

@@ -56,6 +56,16 @@ def top_ips(access: DataFrame, contains: str = "4", k: int = 10) -> DataFrame:
     return top_k(counts, [F.desc("requests"), F.asc("ip")], k)
 
 
+def best_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int = 1) -> DataFrame:
+    """Rows ranked within k of the best of their group, ties kept.
+
+    The rank filter is planned as a WindowGroupLimit, so each task keeps only
+    its own best rows per group before the shuffle.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") <= k).drop("_rank")
+
+
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first k rows in a total order with their 1-based position.
 

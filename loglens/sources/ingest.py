@@ -68,6 +68,26 @@ def _g(i: int) -> Column:
     return F.get(F.col("_g"), i - 1)
 
 
+def ingest_regex(lines: DataFrame, pattern: str, columns: list[tuple[str, str]],
+                 keep: list[str] | None = None) -> DataFrame:
+    """Turn raw lines into a table with a layout of your own.
+
+    ``pattern`` is a Java regular expression that must match the whole
+    value; group i fills column i of ``columns`` (name, Spark SQL type), cast
+    with ``try_cast``, and columns beyond the pattern's groups are NULL.
+    Adds ``fits``; use ``parsed`` and ``rejected`` to split the result.
+    """
+    jvm = lines.sparkSession.sparkContext._jvm
+    groups = min(len(columns), jvm.java.util.regex.Pattern.compile(pattern).matcher("").groupCount())
+    keep = keep if keep is not None else [c for c in lines.columns if c != "value"]
+    st = _staged(lines, [*keep, "value"], pattern, max(groups, 1))
+    cols = []
+    for i, (name, dtype) in enumerate(columns, start=1):
+        v = _g(i) if i <= groups else F.lit(None).cast("string")
+        cols.append((v if dtype == "string" else v.try_cast(dtype)).alias(name))
+    return st.select(*keep, "value", F.col("_g").isNotNull().alias("fits"), *cols)
+
+
 def parse_user_logs(lines: DataFrame) -> DataFrame:
     """User request log: ``ip\\t\\t\\tstamp\\trequest\\tsize\\tcode\\tagent``.
 

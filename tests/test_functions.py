@@ -44,3 +44,11 @@ def test_proper_nouns(spark):
 def test_empty_line_gives_one_space_token(spark):
     df = spark.createDataFrame([("",)], "t string")
     assert df.select(F.size(space_tokens("t"))).first()[0] == 1
+
+
+def test_token_count_tokenizers(spark):
+    from loglens.operators.text import token_count
+
+    df = spark.createDataFrame([("Don't stop, don't",)], "value string")
+    assert {r["word"]: r["count"] for r in token_count(df, "word").collect()} == {"Don": 1, "t": 2, "stop": 1, "don": 1}
+    assert {r["word"]: r["count"] for r in token_count(df, "ascii").collect()} == {"dont": 2, "stop": 1}

@@ -71,3 +71,34 @@ def test_articles_strip_and_split(spark):
     got = I.parsed(I.parse_articles(df), I.ARTICLE_COLUMNS).collect()
     assert [(r["line_id"], r["article_id"], r["text"]) for r in got] == [
         (0, "12", "Hello\tworld"), (3, "14", " text")]
+
+
+def test_ingest_regex_custom_layout(spark):
+    df = _lines(spark, ["a 12 x", "b 7", "c zz", None])
+    out = I.ingest_regex(df, r"^(\S+) (\d+)(?: (\S+))?$", [("k", "string"), ("n", "int"), ("t", "string"),
+                                                          ("extra", "double")], keep=["line_id"])
+    rows = {r["line_id"]: r for r in I.parsed(out, ["line_id", "k", "n", "t", "extra"]).collect()}
+    assert (rows[0]["k"], rows[0]["n"], rows[0]["t"], rows[0]["extra"]) == ("a", 12, "x", None)
+    assert rows[1]["t"] in (None, "") and set(rows) == {0, 1}
+    assert I.rejected(out).count() == 2
+
+
+def test_import_csv_skips_bad_lines_and_export_round_trips(spark, tmp_path):
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+    from loglens.sources.sinks import export_delimited
+    from loglens.sources.tables import import_csv, read_delimited
+
+    path = tmp_path / "videos.csv"
+    path.write_text("tag,year\nmusic,2012\nart,notayear\nspace,2011\n")
+    schema = StructType([StructField("tag", StringType()), StructField("year", IntegerType())])
+    got = sorted(tuple(r) for r in import_csv(spark, str(path), schema).collect())
+    assert got == [("music", 2012), ("space", 2011)]
+    out = str(tmp_path / "out")
+    df = spark.createDataFrame([("a b", 1), ("c", None)], "tag string, year int")
+    export_delimited(df, out)
+    back = read_delimited(spark, out, "tag string, year string").collect()
+    assert sorted(tuple(r) for r in back) == [("a b", "1"), ("c", "\\N")]
+    export_delimited(df, out, sep=",", header=True)
+    lines = [r[0] for r in spark.read.text(out).collect()]
+    assert lines[0] == "tag,year" and sorted(lines[1:]) == ["a b,1", "c,\\N"]
