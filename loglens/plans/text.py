@@ -57,14 +57,21 @@ SELECT word, count(*) AS count FROM t WHERE word NOT IN (SELECT word FROM s) GRO
 
 
 def document_frequency(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Top 10 words by number of articles; all counts are written as
-    ``word<TAB>articles`` text into ``output`` (a new work folder by default)."""
-    from loglens.sources.sinks import export_delimited
+    """Top 10 words by number of articles.
 
-    counts = T.document_frequency_all(C.articles(spark, folder))
-    export_delimited(counts.select("word", "articles"), output or new_work_dir(spark, "document_frequency"))
+    All counts are written once as ``word<TAB>articles`` text into
+    ``output`` (a new work folder by default); the top list is then taken
+    from the written counts, so the articles are tokenized only once.
+    """
     from loglens.operators.weblogs import top_k
+    from loglens.sources.sinks import export_delimited
 
+    out = output or new_work_dir(spark, "document_frequency")
+    export_delimited(T.document_frequency_all(C.articles(spark, folder)).select("word", "articles"), out)
+    parts = F.split(F.col("value"), "\t", 2)
+    counts = spark.read.text(out).select(
+        F.get(parts, 0).alias("word"), F.get(parts, 1).cast("bigint").alias("articles")
+    )
     return top_k(counts, [F.desc("articles"), F.asc("word")], 10)
 
 
