@@ -48,10 +48,3 @@ def ip_number(ip: Column | str) -> Column:
     """Big-endian unsigned 32-bit number of the address, as bigint."""
     return F.aggregate(octets(ip), F.lit(0).cast("bigint"), lambda acc, v: acc * 256 + v)
 
-
-# The same functions as SQL text, for CREATE TEMPORARY FUNCTION.
-SQL_OCTETS = (
-    "CASE WHEN {ip} RLIKE '^\\\\d{{1,3}}\\\\.\\\\d{{1,3}}\\\\.\\\\d{{1,3}}\\\\.\\\\d{{1,3}}$' "
-    "AND forall(transform(split({ip}, '\\\\.'), p -> CAST(p AS INT)), v -> v <= 255) "
-    "THEN transform(split({ip}, '\\\\.'), p -> CAST(p AS INT)) END"
-)

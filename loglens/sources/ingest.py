@@ -288,7 +288,3 @@ def read_quarantine(spark, path: str) -> DataFrame:
     raw = [c for c in df.columns if c.startswith("q_")]
     return df.select("line_id", *[F.col(c).alias(c[2:]) for c in raw])
 
-
-def list_partitions(spark, path: str, column: str) -> DataFrame:
-    """Distinct values of a partition column of a written table, from its layout."""
-    return spark.read.parquet(path).select(column).distinct()

@@ -102,3 +102,29 @@ def test_import_csv_skips_bad_lines_and_export_round_trips(spark, tmp_path):
     export_delimited(df, out, sep=",", header=True)
     lines = [r[0] for r in spark.read.text(out).collect()]
     assert lines[0] == "tag,year" and sorted(lines[1:]) == ["a b,1", "c,\\N"]
+
+
+def test_write_ingest_keeps_other_days_and_quarantines(spark, tmp_path):
+    from loglens.sources.sinks import partition_values
+    from loglens.sources.tables import read_lines
+
+    # Made-up log lines for the test; the third one does not fit the layout.
+    lines = [
+        "10.0.0.1\t\t\t20260301000000\t/a\t1\t200\tAgent x",
+        "10.0.0.2\t\t\t20260302000000\t/b\t2\t404\tAgent y",
+        "broken line",
+    ]
+    path = str(tmp_path / "logs")
+    I.write_ingest(I.parse_user_logs(_lines(spark, lines, "day1")), path, I.LOG_COLUMNS, ("day",))
+    again = ["10.0.0.9\t\t\t20260302120000\t/c\t3\t500\tAgent z"]
+    I.write_ingest(I.parse_user_logs(_lines(spark, again, "day2")), path, I.LOG_COLUMNS, ("day",))
+    table = I.read_ingested(spark, path, I.LOG_COLUMNS)
+    assert table.columns == I.LOG_COLUMNS
+    assert sorted((r["day"], r["ip"]) for r in table.collect()) == [(20260301, "10.0.0.1"), (20260302, "10.0.0.9")]
+    assert sorted(r[0] for r in partition_values(spark, f"{path}/kind=parsed", "day").collect()) == [20260301, 20260302]
+    text_dir = tmp_path / "text"
+    text_dir.mkdir()
+    (text_dir / "a.txt").write_text("x\ny\n")
+    assert [r[0] for r in read_lines(spark, str(text_dir)).collect()] == ["x", "y"]
+    q = I.read_quarantine(spark, path).collect()
+    assert [tuple(r) for r in q] == [(2, "day1", "broken line")]
