@@ -75,12 +75,12 @@ def write_keyed(df: DataFrame, path: str, partitions: int | None = None) -> None
     """
     from pyspark.sql import Observation
 
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     obs = Observation("keyed_write")
     checked = df.observe(obs, F.count_if(F.col("tag").isNull() | F.col("user_id").isNull()).alias("null_keys"))
+    ranged = (checked.repartitionByRange(partitions, "tag", "user_id") if partitions
+              else checked.repartitionByRange("tag", "user_id"))
     (
-        checked.repartitionByRange(n, "tag", "user_id")
-        .sortWithinPartitions("tag", "user_id")
+        ranged.sortWithinPartitions("tag", "user_id")
         .write.mode("errorifexists")
         .partitionBy("tag")
         .parquet(path)

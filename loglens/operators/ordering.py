@@ -38,9 +38,11 @@ def with_positions(
     partition number is kept in that column, so callers can run further
     per-partition scans in position order.
     """
-    n = _partitions(df, partitions)
     pid = F.spark_partition_id()
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count, adaptive execution sizes the range
+    # partitions by data volume; the checkpoint then fixes their numbers.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order)
     tagged = (
         ranged.withColumn("_pid", pid)
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.hashing import seeded_coin, seeded_hash, seeded_uniform
 from loglens.functions.text import strip_unicode
-from loglens.operators.ordering import _partitions, with_positions
+from loglens.operators.ordering import with_positions
 
 # Occurrences of one id are generated in chunks of this size, so an id that
 # repeats a third of all entries is spread over many tasks.
@@ -35,12 +35,11 @@ def numbered_entries(ids: DataFrame, partitions: int | None = None) -> DataFrame
     Copies are counted with a pre-aggregated ``count`` and regenerated in
     chunks spread over tasks, so repeated ids need no per-id sort.
     """
-    n = _partitions(ids, partitions)
     counts = ids.groupBy("id").agg(F.count(F.lit(1)).alias("_c"))
     chunks = counts.select(
         "id", "_c", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_c") - 1, F.lit(OCCURRENCE_CHUNK).cast("bigint"))).alias("_s")
     )
-    spread = chunks.repartition(n, "id", "_s")
+    spread = chunks.repartition(partitions, "id", "_s") if partitions else chunks.repartition("id", "_s")
     last = F.least(F.col("_s") + F.lit(OCCURRENCE_CHUNK - 1), F.col("_c") - 1)
     return spread.select("id", F.explode(F.sequence(F.col("_s"), last)).alias("occ"))
 

@@ -63,10 +63,9 @@ def write_text_files(lines: DataFrame, root: str, name_col: str = "file_name", o
                      partitions: int | None = None) -> None:
     """Write lines as text, one folder per distinct file name, each holding
     that file's lines in order."""
-    n = partitions or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = lines.select(name_col, order_col, "value")
     (
-        lines.select(name_col, order_col, "value")
-        .repartition(n, name_col)
+        (rows.repartition(partitions, name_col) if partitions else rows.repartition(name_col))
         .sortWithinPartitions(name_col, order_col)
         .drop(order_col)
         .write.mode("overwrite")
