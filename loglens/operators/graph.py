@@ -62,9 +62,10 @@ def bfs_levels(
                 .groupBy("vertex")
                 .agg(F.min("parent").alias("parent"))
                 .select("vertex", F.lit(depth).alias("depth"), "parent")
-                .checkpoint()
+                .checkpoint(eager=False)
             )
-            if nxt.isEmpty():
+            # The one action of the level: it computes and checkpoints it.
+            if nxt.count() == 0:
                 break
             # Each level is a checkpointed table; the reached set is their
             # union, so no level is rewritten.
@@ -108,15 +109,17 @@ def shortest_path(
                 .join(reached, "vertex", "left_anti")
                 .groupBy("vertex")
                 .agg(F.min("path").alias("path"))
-                .checkpoint()
+                .checkpoint(eager=False)
             )
-            hit = nxt.where(F.col("vertex") == target)
-            if not hit.isEmpty():
-                return hit.select(
+            # The one action of the level: it computes and checkpoints the
+            # level and tells whether it is empty and whether it holds the target.
+            size, hits = nxt.agg(F.count(F.lit(1)), F.count_if(F.col("vertex") == target)).first()
+            if hits:
+                return nxt.where(F.col("vertex") == target).select(
                     F.array_join(F.transform("path", lambda v: v.cast("string")), ",").alias("path"),
                     (F.size("path") - 1).cast("int").alias("hops"),
                 )
-            if nxt.isEmpty():
+            if size == 0:
                 break
             reached = reached.unionByName(nxt.select("vertex"))
             frontier = nxt
