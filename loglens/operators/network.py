@@ -41,7 +41,7 @@ def mask_summary(subnets: DataFrame, mask: str = "255.255.255.128") -> DataFrame
     )
     return agg.select(
         "distinct_masks", "with_mask",
-        (F.col("_rows").cast("double") / F.col("distinct_masks").cast("double")).alias("mean_per_mask"),
+        F.try_divide(F.col("_rows").cast("double"), F.col("distinct_masks").cast("double")).alias("mean_per_mask"),
     )
 
 

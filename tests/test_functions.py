@@ -52,3 +52,17 @@ def test_token_count_tokenizers(spark):
     df = spark.createDataFrame([("Don't stop, don't",)], "value string")
     assert {r["word"]: r["count"] for r in token_count(df, "word").collect()} == {"Don": 1, "t": 2, "stop": 1, "don": 1}
     assert {r["word"]: r["count"] for r in token_count(df, "ascii").collect()} == {"dont": 2, "stop": 1}
+
+
+def test_empty_inputs_give_empty_or_zero_reports(spark):
+    from loglens.operators import network, text, weblogs
+
+    subnets = spark.createDataFrame([], "line_id bigint, ip string, mask string")
+    assert [tuple(r) for r in network.mask_summary(subnets).collect()] == [(0, 0, None)]
+    lines = spark.createDataFrame([], "line_id bigint, value string")
+    assert text.word_count(lines).count() == 0
+    logs = spark.createDataFrame([], "line_id bigint, ip string, day int, request string, size int, "
+                                     "response_code int, info string")
+    users = spark.createDataFrame([], "line_id bigint, ip string, browser string, sex string, age int")
+    assert weblogs.status_by_sex(logs, users).count() == 0
+    assert weblogs.browser_popularity(logs).count() == 0
