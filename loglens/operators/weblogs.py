@@ -39,6 +39,21 @@ def status_by_sex(logs: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def sum_by_key(df: DataFrame, keys: list[str], value: str, name: str | None = None) -> DataFrame:
+    """Keyed sum as bigint; Spark adds the partial sums of each task before
+    the shuffle, so a hot key moves one row per task."""
+    return df.groupBy(*keys).agg(F.sum(F.col(value).cast("bigint")).alias(name or value))
+
+
+def bytes_by_status(logs: DataFrame) -> DataFrame:
+    """Requests, logged bytes and rows without a size, per response code."""
+    return logs.groupBy("response_code").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.coalesce(F.sum(F.col("size").cast("bigint")), F.lit(0)).cast("bigint").alias("bytes"),
+        F.count_if(F.col("size").isNull()).alias("null_sizes"),
+    )
+
+
 def browser_popularity(logs: DataFrame) -> DataFrame:
     """Requests per agent first token, ranked; ties by info ascending."""
     counts = logs.where(F.col("ip").isNotNull()).groupBy("info").agg(F.count(F.lit(1)).alias("requests"))

@@ -30,6 +30,19 @@ GROUP BY l.response_code
 """
 
 
+def bytes_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and bytes per response code of the user request log."""
+    return W.bytes_by_status(C.logs(spark, folder))
+
+
+BYTES_BY_STATUS_SQL = f"""
+WITH logs AS ({LOGS_SQL})
+SELECT response_code, count(*) AS requests, CAST(coalesce(sum(size), 0) AS BIGINT) AS bytes,
+       CAST(count_if(size IS NULL) AS BIGINT) AS null_sizes
+FROM logs GROUP BY response_code
+"""
+
+
 def browser_popularity(spark: SparkSession, folder: str) -> DataFrame:
     return W.browser_popularity(C.logs(spark, folder))
 

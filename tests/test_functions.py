@@ -66,3 +66,13 @@ def test_empty_inputs_give_empty_or_zero_reports(spark):
     users = spark.createDataFrame([], "line_id bigint, ip string, browser string, sex string, age int")
     assert weblogs.status_by_sex(logs, users).count() == 0
     assert weblogs.browser_popularity(logs).count() == 0
+
+
+def test_sum_by_key_combines_hot_keys(spark):
+    from loglens.operators.weblogs import sum_by_key
+
+    df = spark.createDataFrame([("a", 1)] * 500 + [("b", 2), ("a", None)], "k string, v int").repartition(4)
+    got = {r["k"]: r["total"] for r in sum_by_key(df, ["k"], "v", "total").collect()}
+    assert got == {"a": 500, "b": 2}
+    plan = sum_by_key(df, ["k"], "v")._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in plan

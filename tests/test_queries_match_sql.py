@@ -10,6 +10,7 @@ from loglens.plans import forum, graph, ingest, keyed, network, text, topics, we
 CASES = [
     ("status_by_sex", weblogs.status_by_sex, weblogs.STATUS_BY_SEX_SQL),
     ("browser_popularity", weblogs.browser_popularity, weblogs.BROWSER_POPULARITY_SQL),
+    ("bytes_by_status", weblogs.bytes_by_status, weblogs.BYTES_BY_STATUS_SQL),
     ("top_ips", weblogs.top_ips, weblogs.TOP_IPS_SQL),
     ("visitors_by_hour", weblogs.visitors_by_hour, weblogs.VISITORS_BY_HOUR_SQL),
     ("status_by_hour", weblogs.status_by_hour, weblogs.STATUS_BY_HOUR_SQL),
