@@ -24,7 +24,7 @@ def expert_askers(spark: SparkSession, folder: str, output: str | None = None) -
     """Expert askers, written one id per line; returns the written ids."""
     experts = Q.expert_askers(C.lines(spark, folder, "forum_posts"), min_favorites=100)
     out = output or new_work_dir(spark, "expert_askers")
-    experts.selectExpr("CAST(user_id AS STRING) AS value").write.mode("overwrite").text(out)
+    experts.selectExpr("CAST(user_id AS STRING) AS value").write.mode("errorifexists").text(out)
     return spark.read.text(out).selectExpr("CAST(value AS BIGINT) AS user_id")
 
 

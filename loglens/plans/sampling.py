@@ -35,6 +35,6 @@ def random_groups(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, ou
     written groups read back with their sizes."""
     groups = S.random_groups(S.id_entries(C.lines(spark, folder, "id_lines")), seed)
     out = output or new_work_dir(spark, "random_groups")
-    groups.select("ids").write.mode("overwrite").text(out)
+    groups.select("ids").write.mode("errorifexists").text(out)
     back = spark.read.text(out)
     return back.select(F.col("value").alias("ids"), F.size(F.split("value", ",")).cast("int").alias("size"))
