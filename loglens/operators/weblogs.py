@@ -212,19 +212,26 @@ def request_time_parts(lines: DataFrame) -> DataFrame:
     )
 
 
+def preview(df: DataFrame, n: int = 10, per: list[str] | None = None, order: list[str] | None = None) -> DataFrame:
+    """Up to n rows overall, or up to n rows of every ``per`` group.
+
+    Per group, a row_number filter is planned as a WindowGroupLimit that keeps
+    at most n rows per group in every task before the shuffle.  ``order``
+    (a unique column list) makes the chosen rows reproducible.
+    """
+    if not per:
+        return (df.orderBy(*order) if order else df).limit(n)
+    w = Window.partitionBy(*per).orderBy(*(order or per))
+    return df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= n).drop("_n")
+
+
 def preview_per_day(logs: DataFrame, n: int = 10) -> DataFrame:
     """Up to n rows of every day.
 
     A row_number filter per day is planned as a WindowGroupLimit, which keeps
     at most n rows per day in every task before the shuffle.
     """
-    w = Window.partitionBy("day").orderBy("line_id")
-    return (
-        logs.select("line_id", "day", "ip", "request")
-        .withColumn("_n", F.row_number().over(w))
-        .where(F.col("_n") <= n)
-        .drop("_n")
-    )
+    return preview(logs.select("line_id", "day", "ip", "request"), n, per=["day"], order=["line_id"])
 
 
 def replace_first(line: Column, old: str, new: str) -> Column:

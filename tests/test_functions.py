@@ -76,3 +76,12 @@ def test_sum_by_key_combines_hot_keys(spark):
     assert got == {"a": 500, "b": 2}
     plan = sum_by_key(df, ["k"], "v")._jdf.queryExecution().executedPlan().toString()
     assert "partial_sum" in plan
+
+
+def test_preview_overall_and_per_group(spark):
+    from loglens.operators.weblogs import preview
+
+    df = spark.createDataFrame([(i, i % 3) for i in range(20)], "id int, g int")
+    assert [r["id"] for r in preview(df, 4, order=["id"]).collect()] == [0, 1, 2, 3]
+    per = preview(df, 2, per=["g"], order=["id"]).collect()
+    assert sorted((r["g"], r["id"]) for r in per) == [(0, 0), (0, 3), (1, 1), (1, 4), (2, 2), (2, 5)]
