@@ -29,11 +29,12 @@ def test_top_k_is_bounded(spark):
 
 
 def test_rank_filters_limit_before_shuffle(spark):
-    for job in (weblogs.top_urls_per_day, forum.best_answers):
+    for job in (weblogs.top_urls_per_day, forum.best_answers, weblogs.preview_per_day):
         df = job(spark, SF)
         df.collect()
-        assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString() or \
-            "WindowGroupLimit" in df._jdf.queryExecution().optimizedPlan().toString()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        partial = [i for i, line in enumerate(plan.splitlines()) if "WindowGroupLimit" in line and "Partial" in line]
+        assert partial, plan
 
 
 def test_joins_pre_aggregate_the_log(spark):
