@@ -44,22 +44,40 @@ def ingest_source(spark: SparkSession, folder: str, source: str, output: str,
     return I.read_ingested(spark, output, columns)
 
 
-def _job(source: str):
-    def run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-        out = output or new_work_dir(spark, TABLES[source][0])
-        return ingest_source(spark, folder, source, out)
-
-    run.__name__ = f"ingest_{TABLES[source][0]}"
-    run.__doc__ = f"Parse {source} into the {TABLES[source][0]} table, quarantining lines that do not fit."
-    return run
-
-
-ingest_user_logs = _job("user_log_lines")
-ingest_visitors = _job("visitor_lines")
-ingest_ip_regions = _job("ip_region_lines")
-ingest_subnets = _job("subnet_lines")
-ingest_access_log = _job("access_log_lines")
-ingest_articles = _job("article_lines")
+def _ingest(spark: SparkSession, folder: str, source: str, output: str | None) -> DataFrame:
+    return ingest_source(spark, folder, source, output or new_work_dir(spark, TABLES[source][0]))
+
+
+def ingest_user_logs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Parse the user request log into the logs table, laid out by day; lines
+    that do not fit go to the quarantine."""
+    return _ingest(spark, folder, "user_log_lines", output)
+
+
+def ingest_visitors(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Parse the user file into the users table (no key enforced)."""
+    return _ingest(spark, folder, "visitor_lines", output)
+
+
+def ingest_ip_regions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Parse the address-to-region file into the regions table."""
+    return _ingest(spark, folder, "ip_region_lines", output)
+
+
+def ingest_subnets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Parse the address and mask file into the subnets table, laid out by mask."""
+    return _ingest(spark, folder, "subnet_lines", output)
+
+
+def ingest_access_log(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Parse the combined-format access log into the access table."""
+    return _ingest(spark, folder, "access_log_lines", output)
+
+
+def ingest_articles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Split article lines into article id and text."""
+    return _ingest(spark, folder, "article_lines", output)
+
 
 INGEST_USER_LOGS_SQL = LOGS_SQL
 INGEST_VISITORS_SQL = USERS_SQL

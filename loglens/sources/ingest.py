@@ -2,9 +2,10 @@
 
 Each ``parse_*`` function is lazy and adds a boolean ``fits`` column plus the
 typed fields (NULL where the line does not fit).  ``parsed`` keeps the rows
-that fit, ``rejected`` the rest.  Parsing is built from ``rlike``, ``split``
-and ``regexp_extract`` so it stays inside whole-stage code generation, and
-a bad line never raises: every cast is a ``try_cast``.
+that fit, ``rejected`` the rest.  Each line is matched once: a single
+``regexp_replace`` yields all of its groups, which ``split`` cuts apart; all
+of it is built-in expressions inside whole-stage code generation, and a bad
+line never raises: every cast is a ``try_cast``.
 
 ``write_ingest`` writes parsed rows and quarantined lines in ONE pass over
 the input into one folder laid out as ``kind=parsed`` / ``kind=rejected``, so
