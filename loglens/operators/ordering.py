@@ -67,15 +67,21 @@ def with_group_positions(
     name: str = "pos",
     partitions: int | None = None,
     start: int = 1,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Position of each row within its group (first row = ``start``).
 
     Uses one global order over (groups, order), so a group holding a third
     of all rows is still spread over many tasks; the first position of each
-    group comes from a pre-aggregated ``min`` per group.
+    group comes from a pre-aggregated ``min`` per group.  With
+    ``few_groups`` (a caller-known bound, such as a fixed number of topic
+    partitions) that one-row-per-group table is broadcast, so the rows keep
+    their range partitioning and order.
     """
     pos = with_positions(df, [*groups, *order], "_gpos", partitions, start=0)
     firsts = pos.groupBy(*groups).agg(F.min("_gpos").alias("_gfirst"))
+    if few_groups:
+        firsts = F.broadcast(firsts)
     return (
         pos.join(firsts, groups)
         .withColumn(name, F.col("_gpos") - F.col("_gfirst") + F.lit(start))

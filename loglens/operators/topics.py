@@ -58,23 +58,31 @@ def append_messages(lines: DataFrame, path: str, partitions: int = 6) -> None:
     """Append lines to the message log at ``path``, laid out by partition.
 
     Lines whose line_id is already in the log are skipped; new offsets
-    continue from each partition's end offset, in line_id order.
+    continue from each partition's end offset, in line_id order.  Each
+    partition's files are written in line order.
     """
     spark = lines.sparkSession
     new = to_messages(lines, partitions)
     old = _existing(spark, path)
     if old is not None:
-        new = new.join(old.select("line_id"), "line_id", "left_anti")
+        lo, hi = lines.agg(F.min("line_id"), F.max("line_id")).first()
+        if lo is None:
+            return
+        # Log files hold their lines in line order, so Parquet statistics
+        # skip every file outside the new lines' range.
+        seen = old.where(F.col("line_id").between(lo, hi)).select("line_id")
+        new = new.join(seen, "line_id", "left_anti")
         ends = old.groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("_base"))
     else:
         ends = spark.createDataFrame([], "partition_id int, _base bigint")
-    numbered = with_group_positions(new, ["partition_id"], ["line_id"], "_o", start=0)
+    # One row per topic partition: a fixed, small number of groups.
+    numbered = with_group_positions(new, ["partition_id"], ["line_id"], "_o", start=0, few_groups=True)
     out = numbered.join(F.broadcast(ends), "partition_id", "left").select(
         "line_id", "partition_id",
         (F.col("_o") + F.coalesce(F.col("_base"), F.lit(0))).alias("msg_offset"),
         "msg_key", "value",
     )
-    out.write.mode("append").partitionBy("partition_id").parquet(path)
+    out.sortWithinPartitions("partition_id", "line_id").write.mode("append").partitionBy("partition_id").parquet(path)
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
