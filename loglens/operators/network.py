@@ -45,6 +45,18 @@ def mask_summary(subnets: DataFrame, mask: str = "255.255.255.128") -> DataFrame
     )
 
 
+def mean_group_size(df: DataFrame, key: str) -> DataFrame:
+    """Groups, grouped rows and mean rows per group of ``key``; rows with a
+    NULL key form no group.  The per-group counts are combined in each task
+    before the shuffle, so a hot key moves one row per task."""
+    sizes = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return sizes.agg(
+        F.count(F.lit(1)).alias("groups"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.avg("_n").alias("mean_size"),
+    )
+
+
 def subnet_traffic(logs: DataFrame, subnets: DataFrame) -> DataFrame:
     """Requests and distinct addresses per (network, mask).
 

@@ -87,6 +87,18 @@ SELECT count(DISTINCT mask) AS distinct_masks, CAST(count_if(mask = '255.255.255
 """
 
 
+def mean_group_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Networks, entries with a valid network, and mean entries per network."""
+    return N.mean_group_size(N.network_addresses(C.subnets(spark, folder)), "network")
+
+
+MEAN_GROUP_SIZE_SQL = f"""
+WITH n AS ({NETWORK_ADDRESSES_SQL}),
+g AS (SELECT network, count(*) AS k FROM n WHERE network IS NOT NULL GROUP BY network)
+SELECT count(*) AS groups, CAST(coalesce(sum(k), 0) AS BIGINT) AS rows, avg(k) AS mean_size FROM g
+"""
+
+
 def subnet_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return N.subnet_traffic(C.logs(spark, folder), C.subnets(spark, folder))
 

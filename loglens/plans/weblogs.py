@@ -43,6 +43,55 @@ FROM logs GROUP BY response_code
 """
 
 
+def bytes_by_ip_and_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged bytes per (address, response code), the keyed sum of the
+    request log; each task adds its own rows of a key before the shuffle."""
+    return W.sum_by_key(C.logs(spark, folder), ["ip", "response_code"], "size", "bytes")
+
+
+BYTES_BY_IP_AND_STATUS_SQL = f"""
+WITH logs AS ({LOGS_SQL})
+SELECT ip, response_code, CAST(sum(size) AS BIGINT) AS bytes FROM logs GROUP BY ip, response_code
+"""
+
+
+def request_counters(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Redirects, client errors, server errors and rows without a size,
+    counted as job counters while the bytes-by-status report is written.
+
+    The report goes to ``output`` (default: a fresh folder below the
+    checkpoint root); the counters come from that single pass.
+    """
+    from loglens.operators.counters import observe_counts
+    from loglens.session import new_work_dir
+
+    code = F.col("response_code")
+    observed, obs = observe_counts(
+        C.logs(spark, folder), "request_counters",
+        redirects=code.between(300, 399),
+        client_errors=code.between(400, 499),
+        server_errors=code.between(500, 599),
+        unknown_sizes=F.col("size").isNull(),
+    )
+    W.bytes_by_status(observed).write.mode("errorifexists").parquet(output or new_work_dir(spark, "bytes_by_status"))
+    got = obs.get
+    return spark.createDataFrame(
+        [(got["rows"], got["redirects"], got["client_errors"], got["server_errors"], got["unknown_sizes"])],
+        "requests bigint, redirects bigint, client_errors bigint, server_errors bigint, unknown_sizes bigint",
+    )
+
+
+REQUEST_COUNTERS_SQL = f"""
+WITH logs AS ({LOGS_SQL})
+SELECT count(*) AS requests,
+       CAST(count_if(response_code BETWEEN 300 AND 399) AS BIGINT) AS redirects,
+       CAST(count_if(response_code BETWEEN 400 AND 499) AS BIGINT) AS client_errors,
+       CAST(count_if(response_code BETWEEN 500 AND 599) AS BIGINT) AS server_errors,
+       CAST(count_if(size IS NULL) AS BIGINT) AS unknown_sizes
+FROM logs
+"""
+
+
 def browser_popularity(spark: SparkSession, folder: str) -> DataFrame:
     return W.browser_popularity(C.logs(spark, folder))
 

@@ -11,6 +11,8 @@ CASES = [
     ("status_by_sex", weblogs.status_by_sex, weblogs.STATUS_BY_SEX_SQL),
     ("browser_popularity", weblogs.browser_popularity, weblogs.BROWSER_POPULARITY_SQL),
     ("bytes_by_status", weblogs.bytes_by_status, weblogs.BYTES_BY_STATUS_SQL),
+    ("bytes_by_ip_and_status", weblogs.bytes_by_ip_and_status, weblogs.BYTES_BY_IP_AND_STATUS_SQL),
+    ("request_counters", weblogs.request_counters, weblogs.REQUEST_COUNTERS_SQL),
     ("top_ips", weblogs.top_ips, weblogs.TOP_IPS_SQL),
     ("visitors_by_hour", weblogs.visitors_by_hour, weblogs.VISITORS_BY_HOUR_SQL),
     ("status_by_hour", weblogs.status_by_hour, weblogs.STATUS_BY_HOUR_SQL),
@@ -41,6 +43,7 @@ CASES = [
     ("ip_numbers", network.ip_numbers, network.IP_NUMBERS_SQL),
     ("mask_counts", network.mask_counts, network.MASK_COUNTS_SQL),
     ("mask_summary", network.mask_summary, network.MASK_SUMMARY_SQL),
+    ("mean_group_size", network.mean_group_size, network.MEAN_GROUP_SIZE_SQL),
     ("subnet_traffic", network.subnet_traffic, network.SUBNET_TRAFFIC_SQL),
     ("repeat_addresses", network.repeat_addresses, network.REPEAT_ADDRESSES_SQL),
     ("explode_octets", network.explode_octets, network.EXPLODE_OCTETS_SQL),

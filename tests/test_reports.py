@@ -64,3 +64,26 @@ def test_day_range_reads_only_its_partitions(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
     assert sorted(r["day"] for r in df.collect()) == [20260305, 20260306, 20260307]
+
+
+def test_request_counters_come_from_the_report_pass(spark):
+    from loglens.sources.tables import read_table
+
+    out = new_work_dir(spark, "counters")
+    row = weblogs.request_counters(spark, SF, output=out).first()
+    report = spark.read.parquet(out)
+    assert row["requests"] == report.agg(F.sum("requests")).first()[0]
+    assert row["unknown_sizes"] == report.agg(F.sum("null_sizes")).first()[0]
+    by_code = {r["response_code"]: r["requests"] for r in report.collect()}
+    assert row["client_errors"] == sum(n for c, n in by_code.items() if c is not None and 400 <= c <= 499)
+    assert row["server_errors"] == sum(n for c, n in by_code.items() if c is not None and 500 <= c <= 599)
+    assert read_table(spark, SF, "user_log_lines").count() >= row["requests"]
+
+
+def test_observe_counts_skips_null_predicates(spark):
+    from loglens.operators.counters import observe_counts
+
+    df = spark.createDataFrame([(1,), (None,), (5,), (5,)], "x int")
+    observed, obs = observe_counts(df, "t", big=F.col("x") > 2, missing=F.col("x").isNull())
+    assert observed.groupBy("x").count().count() == 3
+    assert obs.get == {"rows": 4, "big": 2, "missing": 1}
