@@ -94,6 +94,15 @@ FROM video_writes GROUP BY tag, user_id
 """
 
 
+def import_video_writes(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Load headered CSV files of video writes (columns in write-log order)
+    into a write-log table at ``output`` (default: a fresh folder below the
+    checkpoint root); lines that do not fit the write-log types are skipped."""
+    from loglens.sources.tables import import_csv
+
+    return import_csv(spark, path, K.VIDEO_SCHEMA, output or new_work_dir(spark, "video_writes"))
+
+
 def prepare_videos(spark: SparkSession, folder: str) -> DataFrame:
     return K.prepare_videos(_writes(spark, folder))
 

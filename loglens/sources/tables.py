@@ -35,11 +35,17 @@ def read_delimited(spark: SparkSession, path: str, schema, sep: str = "\t") -> D
     )
 
 
-def import_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """CSV with a header; lines that do not fit the schema are skipped.
-
-    The corrupt-record column is filtered after the scan rather than using
-    DROPMALFORMED, whose count() and collect() can disagree.
+def import_csv(spark: SparkSession, path: str, schema, output: str) -> DataFrame:
+    """Load CSV files with a header into a Parquet table at ``output``,
+    skipping lines that do not fit the schema; returns that table.
+
+    A line is skipped when a field does not parse as its column's type or
+    the field count differs.  The rows are written whole in the same pass
+    that parses them: the CSV reader parses only the columns a query asks
+    for, so a lazy filter on the corrupt-record column would keep lines that
+    are malformed in columns a later projection leaves out (and Spark
+    refuses queries that read that column alone, such as ``count()``).
+    Fails if ``output`` exists.
     """
     from pyspark.sql import functions as F
     from pyspark.sql.types import StringType, StructField, StructType
@@ -52,4 +58,5 @@ def import_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("columnNameOfCorruptRecord", "_corrupt")
         .csv(path)
     )
-    return df.where(F.col("_corrupt").isNull()).drop("_corrupt")
+    df.where(F.col("_corrupt").isNull()).drop("_corrupt").write.mode("errorifexists").parquet(output)
+    return spark.read.parquet(output)

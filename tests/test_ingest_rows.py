@@ -92,8 +92,11 @@ def test_import_csv_skips_bad_lines_and_export_round_trips(spark, tmp_path):
     path = tmp_path / "videos.csv"
     path.write_text("tag,year\nmusic,2012\nart,notayear\nspace,2011\n")
     schema = StructType([StructField("tag", StringType()), StructField("year", IntegerType())])
-    got = sorted(tuple(r) for r in import_csv(spark, str(path), schema).collect())
+    imported = import_csv(spark, str(path), schema, str(tmp_path / "imported"))
+    got = sorted(tuple(r) for r in imported.collect())
     assert got == [("music", 2012), ("space", 2011)]
+    assert imported.count() == 2
+    assert sorted(r["tag"] for r in imported.select("tag").collect()) == ["music", "space"]
     out = str(tmp_path / "out")
     df = spark.createDataFrame([("a b", 1), ("c", None)], "tag string, year int")
     export_delimited(df, out)
