@@ -1,12 +1,16 @@
 """Breadth-first search over a directed edge list (src -> dst).
 
-Each level is one join of the frontier with the edges, an anti-join against
-the vertices already reached, and a ``groupBy(dst)`` that keeps the smallest
-parent (``min`` is combined inside each task, so a vertex followed from
-everywhere costs one row per task).  Edges are deduplicated, hash-partitioned
-by ``src`` once and cached, so a level shuffles only the frontier.  Every new
-level is checkpointed to the session's checkpoint folder, so each level's
-plan reads finished tables instead of growing, and survives executor loss.
+Each level is one join of the frontier with the edges, a ``groupBy(dst)``
+that keeps the smallest parent (``min`` is combined inside each task, so a
+vertex followed from everywhere costs one row per task before the shuffle),
+and an anti-join of those per-vertex rows against the vertices already
+reached.  Edges are deduplicated, hash-partitioned by (``src``, salt) once
+and cached, so a level shuffles only the frontier.  A source with more edges
+than one partition's share is split over several salts by a hash of ``dst``,
+and its frontier row is repeated once per salt, so no task expands much more
+than one share of the edges.  Every new level is checkpointed to the
+session's checkpoint folder, so each level's plan reads finished tables
+instead of growing, and survives executor loss.
 """
 
 from __future__ import annotations
@@ -28,9 +32,59 @@ def follower_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-def _prepared(edges: DataFrame, partitions: int | None) -> DataFrame:
+def hot_sources(edges: DataFrame, partitions: int) -> DataFrame:
+    """(src, salts) for every source with more than ``count / partitions``
+    edges; ``salts`` is the number of shares it holds, at most ``partitions``.
+
+    Each listed source holds more than one share of the edges, so there are
+    fewer than ``partitions`` rows; that bound is what makes the table safe to
+    collect and broadcast.
+    """
+    spark = edges.sparkSession
+    # One row per source, cached so the edges are scanned once for both the
+    # total and the hot list.
+    degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("degree")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = degree.agg(F.sum("degree")).first()[0] or 0
+        share = max(total // partitions, 1)
+        rows = (
+            degree.where(F.col("degree") > share)
+            .select("src", F.least(F.ceil(F.col("degree") / share), F.lit(partitions)).cast("int").alias("salts"))
+            .collect()
+        )
+    finally:
+        degree.unpersist()
+    return spark.createDataFrame(rows, "src bigint, salts int")
+
+
+def _prepared(edges: DataFrame, partitions: int | None) -> tuple[DataFrame, DataFrame]:
+    """The distinct edges with their salt, partitioned by (src, salt) and
+    cached, and the broadcast table of hot sources."""
     n = _partitions(edges, partitions)
-    return edges.select("src", "dst").distinct().repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    e = edges.select("src", "dst")
+    hot = F.broadcast(hot_sources(e, n))
+    salted = (
+        e.distinct()
+        .join(hot, "src", "left")
+        .select("src", "dst", F.coalesce(F.pmod(F.xxhash64("dst"), F.col("salts")), F.lit(0)).cast("int").alias("salt"))
+        .repartition(n, "src", "salt")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    # Fill the cache before the first level: a cached plan reports its
+    # (src, salt) partitioning only once it has run, and the level joins
+    # rely on it to shuffle the frontier alone.
+    salted.count()
+    return salted, hot
+
+
+def _expand(frontier: DataFrame, e: DataFrame, hot: DataFrame) -> DataFrame:
+    """Frontier rows joined with their out-edges; a hot vertex's row is
+    repeated once per salt so each copy meets one bucket of its edges."""
+    copies = F.sequence(F.lit(0), F.coalesce(hot["salts"], F.lit(1)) - 1)
+    f = frontier.join(hot, frontier["vertex"] == hot["src"], "left").select(
+        *[frontier[c] for c in frontier.columns], F.explode(copies).alias("salt"))
+    return f.join(e, (f["vertex"] == e["src"]) & (f["salt"] == e["salt"])).select(
+        *[f[c] for c in frontier.columns], e["src"], e["dst"])
 
 
 def bfs_levels(
@@ -46,7 +100,7 @@ def bfs_levels(
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    e = _prepared(edges, partitions)
+    e, hot = _prepared(edges, partitions)
     try:
         reached = spark.createDataFrame(
             [(int(source), 0, None)], "vertex bigint, depth int, parent bigint"
@@ -56,11 +110,10 @@ def bfs_levels(
         while max_depth is None or depth < max_depth:
             depth += 1
             nxt = (
-                frontier.join(e, frontier["vertex"] == e["src"])
-                .select(e["dst"].alias("vertex"), e["src"].alias("parent"))
+                _expand(frontier, e, hot)
+                .groupBy(F.col("dst").alias("vertex"))
+                .agg(F.min("src").alias("parent"))
                 .join(reached.select("vertex"), "vertex", "left_anti")
-                .groupBy("vertex")
-                .agg(F.min("parent").alias("parent"))
                 .select("vertex", F.lit(depth).alias("depth"), "parent")
                 .checkpoint(eager=False)
             )
@@ -96,7 +149,7 @@ def shortest_path(
     schema = "path string, hops int"
     if source == target:
         return spark.createDataFrame([(str(source), 0)], schema)
-    e = _prepared(edges, partitions)
+    e, hot = _prepared(edges, partitions)
     try:
         reached = spark.createDataFrame([(int(source),)], "vertex bigint")
         frontier = spark.createDataFrame([(int(source), [int(source)])], "vertex bigint, path array<bigint>")
@@ -104,11 +157,10 @@ def shortest_path(
         while max_depth is None or depth < max_depth:
             depth += 1
             nxt = (
-                frontier.join(e, frontier["vertex"] == e["src"])
-                .select(e["dst"].alias("vertex"), F.concat(frontier["path"], F.array(e["dst"])).alias("path"))
+                _expand(frontier, e, hot)
+                .groupBy(F.col("dst").alias("vertex"))
+                .agg(F.min(F.concat("path", F.array("dst"))).alias("path"))
                 .join(reached, "vertex", "left_anti")
-                .groupBy("vertex")
-                .agg(F.min("path").alias("path"))
                 .checkpoint(eager=False)
             )
             # The one action of the level: it computes and checkpoints the

@@ -90,3 +90,20 @@ def test_shortest_path_on_follower_table(spark):
     got = G.shortest_path(G.follower_edges(df), 12, 34).collect()
     want = brute_path(edges, 12, 34)
     assert [tuple(r) for r in got] == ([(",".join(map(str, want)), len(want) - 1)] if want else [])
+
+
+# A made-up graph where vertex 1 follows most others, so its out-edges are
+# more than a partition's share and are split over several salts.
+HOT = [(1, v) for v in range(2, 200)] + [(v, v + 200) for v in range(2, 60)] + [(259, 1), (5, 7), (400, 401)]
+
+
+def test_hot_source_is_split_and_search_matches(spark):
+    edges = _edges_df(spark, HOT)
+    hot = {r["src"]: r["salts"] for r in G.hot_sources(edges, 4).collect()}
+    assert set(hot) == {1} and 2 <= hot[1] <= 4
+    got = {r["vertex"]: (r["depth"], r["parent"]) for r in G.bfs_levels(edges, 259, partitions=4).collect()}
+    assert got == brute_levels(HOT, 259)
+    for target in (57, 201, 401):
+        rows = G.shortest_path(edges, 259, target, partitions=4).collect()
+        want = brute_path(HOT, 259, target)
+        assert (rows[0]["path"] if rows else None) == (",".join(map(str, want)) if want else None)
