@@ -69,17 +69,10 @@ WHERE tag = 'music' AND user_id BETWEEN 10 AND 5000
 """
 
 
-def video_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Title and date of the resolved rows for the keys of the 1,000 latest writes."""
-    writes = _writes(spark, folder)
-    keys = writes.orderBy(F.desc("write_seq")).limit(1000).select("tag", "user_id")
-    return K.key_lookup(K.upsert_latest(writes), keys, ["title", "added_date"])
-
-
-VIDEO_KEY_LOOKUP_SQL = f"""
-WITH k AS (SELECT DISTINCT tag, user_id FROM (SELECT tag, user_id FROM video_writes ORDER BY write_seq DESC LIMIT 1000))
-SELECT r.tag, r.user_id, r.title, r.added_date FROM ({UPSERT_LATEST_SQL}) r JOIN k USING (tag, user_id)
-"""
+def video_key_lookup(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
+    """Title and date of the resolved rows for a caller's table of (tag,
+    user_id) keys; absent keys give no row, repeated keys one row."""
+    return K.key_lookup(K.upsert_latest(_writes(spark, folder)), keys, ["title", "added_date"])
 
 
 def key_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,3 +54,15 @@ def test_prepare_videos_matches_direct_computation(spark):
         assert g["video_id"] == i * int(P[i % 797]) and g["user_id"] == i * int(E[i % 797])
         assert g["description"] == (None if r["description"] is None else r["description"].replace("'", ""))
         assert (g["tag"], g["title"], g["added_date"]) == (r["tag"], r["title"], r["added_date"])
+
+
+def test_key_lookup_one_row_per_present_key(spark):
+    from loglens.plans import keyed
+
+    resolved = {(r["tag"], r["user_id"]): (r["title"], r["added_date"]) for r in K.upsert_latest(_writes(spark)).collect()}
+    present = sorted(resolved)[:3]
+    # Made-up key table: three present keys, one of them twice, and a key no write has.
+    keys = spark.createDataFrame(present + [present[0], ("no-such-tag", -1)], "tag string, user_id bigint")
+    got = {(r["tag"], r["user_id"]): (r["title"], r["added_date"]) for r in keyed.video_key_lookup(spark, SF, keys).collect()}
+    assert keyed.video_key_lookup(spark, SF, keys).count() == 3
+    assert got == {k: resolved[k] for k in present}

@@ -59,7 +59,6 @@ CASES = [
     ("upsert_latest", keyed.upsert_latest, keyed.UPSERT_LATEST_SQL),
     ("merge_video_writes", keyed.merge_video_writes, keyed.MERGE_VIDEO_WRITES_SQL),
     ("key_range_scan", keyed.key_range_scan, keyed.KEY_RANGE_SCAN_SQL),
-    ("video_key_lookup", keyed.video_key_lookup, keyed.VIDEO_KEY_LOOKUP_SQL),
     ("key_history", keyed.key_history, keyed.KEY_HISTORY_SQL),
     ("latest_videos_per_tag", keyed.latest_videos_per_tag, keyed.LATEST_VIDEOS_PER_TAG_SQL),
     ("best_answers", forum.best_answers, forum.BEST_ANSWERS_SQL),
