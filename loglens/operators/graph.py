@@ -16,7 +16,7 @@ instead of growing, and survives executor loss.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loglens.operators.ordering import _partitions
@@ -32,37 +32,46 @@ def follower_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-def hot_sources(edges: DataFrame, partitions: int) -> DataFrame:
+def hot_source_rows(edges: DataFrame, partitions: int) -> list[tuple[int, int]]:
     """(src, salts) for every source with more than ``count / partitions``
     edges; ``salts`` is the number of shares it holds, at most ``partitions``.
 
-    Each listed source holds more than one share of the edges, so there are
-    fewer than ``partitions`` rows; that bound is what makes the table safe to
-    collect and broadcast.
+    Each such source holds more than one share of the edges, so there are
+    fewer than ``partitions`` of them and all are among the ``partitions``
+    sources with the most edges.  One pass takes that bounded top list and,
+    as an observed counter, the edge count.
     """
-    spark = edges.sparkSession
-    # One row per source, cached so the edges are scanned once for both the
-    # total and the hot list.
-    degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("degree")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        total = degree.agg(F.sum("degree")).first()[0] or 0
-        share = max(total // partitions, 1)
-        rows = (
-            degree.where(F.col("degree") > share)
-            .select("src", F.least(F.ceil(F.col("degree") / share), F.lit(partitions)).cast("int").alias("salts"))
-            .collect()
-        )
-    finally:
-        degree.unpersist()
-    return spark.createDataFrame(rows, "src bigint, salts int")
+    obs = Observation("edges")
+    top = (
+        edges.observe(obs, F.count(F.lit(1)).alias("edges"))
+        .groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
+        .orderBy(F.desc("degree"), "src").limit(partitions)
+        .collect()
+    )
+    share = max(obs.get["edges"] // partitions, 1)
+    return [(r["src"], min(-(-r["degree"] // share), partitions)) for r in top if r["degree"] > share]
 
 
-def _prepared(edges: DataFrame, partitions: int | None) -> tuple[DataFrame, DataFrame]:
-    """The distinct edges with their salt, partitioned by (src, salt) and
-    cached, and the broadcast table of hot sources."""
+def hot_sources(edges: DataFrame, partitions: int) -> DataFrame:
+    """The hot sources of ``hot_source_rows`` as a table (src, salts)."""
+    return edges.sparkSession.createDataFrame(hot_source_rows(edges, partitions), "src bigint, salts int")
+
+
+def _prepared(edges: DataFrame, partitions: int | None) -> tuple[DataFrame, DataFrame | None]:
+    """The distinct edges partitioned by (src, salt) and cached, and the
+    broadcast table of hot sources; with no hot source, partitioned by src
+    alone and no table.
+
+    The cache fills during the first level, whose one-vertex frontier is
+    broadcast; later levels read it with its partitioning and shuffle only
+    the frontier.
+    """
     n = _partitions(edges, partitions)
     e = edges.select("src", "dst")
-    hot = F.broadcast(hot_sources(e, n))
+    rows = hot_source_rows(e, n)
+    if not rows:
+        return e.distinct().repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK), None
+    hot = F.broadcast(e.sparkSession.createDataFrame(rows, "src bigint, salts int"))
     salted = (
         e.distinct()
         .join(hot, "src", "left")
@@ -70,16 +79,15 @@ def _prepared(edges: DataFrame, partitions: int | None) -> tuple[DataFrame, Data
         .repartition(n, "src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    # Fill the cache before the first level: a cached plan reports its
-    # (src, salt) partitioning only once it has run, and the level joins
-    # rely on it to shuffle the frontier alone.
-    salted.count()
     return salted, hot
 
 
-def _expand(frontier: DataFrame, e: DataFrame, hot: DataFrame) -> DataFrame:
+def _expand(frontier: DataFrame, e: DataFrame, hot: DataFrame | None) -> DataFrame:
     """Frontier rows joined with their out-edges; a hot vertex's row is
     repeated once per salt so each copy meets one bucket of its edges."""
+    if hot is None:
+        return frontier.join(e, frontier["vertex"] == e["src"]).select(
+            *[frontier[c] for c in frontier.columns], e["src"], e["dst"])
     copies = F.sequence(F.lit(0), F.coalesce(hot["salts"], F.lit(1)) - 1)
     f = frontier.join(hot, frontier["vertex"] == hot["src"], "left").select(
         *[frontier[c] for c in frontier.columns], F.explode(copies).alias("salt"))
