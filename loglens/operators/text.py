@@ -67,11 +67,13 @@ def stop_set(stop_words: DataFrame, col: str = "word") -> DataFrame:
 def content_word_count(lines: DataFrame, stop_words: DataFrame, col: str = "value") -> DataFrame:
     """Lower-cased Unicode words minus a stop list.
 
-    The stop list is a fixed-size side table, so it is broadcast to every
-    task; counts are reduced before the anti-join so it probes one row per word.
+    Counts are reduced per word before the anti-join, so it probes one row per
+    word.  The stop list carries no size bound of its own, so adaptive
+    execution broadcasts it only when its measured size is under the
+    broadcast threshold, and joins by sorting beyond that.
     """
     counts = count_tokens(lines, word_tokens(F.lower(F.col(col))))
-    return counts.join(F.broadcast(stop_set(stop_words)), "word", "left_anti")
+    return counts.join(stop_set(stop_words), "word", "left_anti")
 
 
 def document_frequency_all(articles: DataFrame, col: str = "text") -> DataFrame:
