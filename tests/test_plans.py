@@ -40,3 +40,28 @@ def test_rank_filters_limit_before_shuffle(spark):
 def test_joins_pre_aggregate_the_log(spark):
     plan = _plan(weblogs.status_by_sex(spark, SF))
     assert plan.count("HashAggregate") >= 4
+
+
+def test_graph_levels_shuffle_only_the_frontier(spark):
+    from loglens.operators import graph as G
+    from loglens.plans.common import lines
+
+    # Made-up edges where source 1 follows most vertices, so it is split over salts.
+    hot = spark.createDataFrame([(v, 1) for v in range(2, 300)] + [(3, 2), (4, 3)], "user_id bigint, follower_id bigint")
+    cases = [(G.follower_edges(lines(spark, SF, "follower_edges")), None), (G.follower_edges(hot), 4)]
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for edges, partitions in cases:
+            e, salts = G._prepared(edges, partitions)
+            assert (salts is not None) == (partitions is not None)
+            e.count()
+            frontier = spark.createDataFrame([(1,), (12,)], "vertex bigint")
+            plan = _plan(G._expand(frontier, e, salts)).splitlines()
+            scan = next(i for i, line in enumerate(plan) if "InMemoryTableScan" in line)
+            sort = max(i for i, line in enumerate(plan[:scan]) if "Sort [src" in line)
+            assert any("SortMergeJoin" in line for line in plan[:sort])
+            assert not any("Exchange" in line for line in plan[sort:scan])
+            e.unpersist()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
