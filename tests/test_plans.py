@@ -2,7 +2,7 @@
 no Python, top-k stays bounded, rank filters are limited before the shuffle."""
 
 from conftest import SF
-from loglens.plans import forum, text, weblogs
+from loglens.plans import forum, network, text, weblogs
 
 
 def _plan(df):
@@ -11,7 +11,8 @@ def _plan(df):
 
 def test_reports_run_without_python(spark):
     for job in (weblogs.status_by_sex, weblogs.top_ips, weblogs.visitors_by_hour, text.whitespace_word_count,
-                text.clean_word_count, weblogs.requests_by_region):
+                text.clean_word_count, weblogs.requests_by_region, weblogs.bytes_by_ip_and_status,
+                network.mean_group_size):
         plan = _plan(job(spark, SF))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
