@@ -1,7 +1,7 @@
 """Byte-level BPE as recursive DuckDB queries over the words of each partition.
 
 The texts of a partition are split by the tokenizer's pattern.  A recursive
-query holds the distinct new words as rows of (word, position, token).  Each
+query holds the distinct new words as rows of (place, token).  Each
 step joins neighbouring tokens with the merge table and contracts the leftmost
 pair of lowest rank of each word, until no word has a pair left.  Ordered
 aggregation then gives each word's ids and, joined with the vocabulary, the
@@ -28,25 +28,33 @@ from loglens.sources.tables import read_table
 # White space is the Unicode property, as in the tokenizer's own regular expressions.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 QUERY_WORDS = 40_000
 LONG_WORD = 200
 
+# A row's place is its word's number * 256 + its position in the word, so that
+# neighbours differ by 1; a pair is its first token * 65536 + its second one.
 ENCODE = """
-WITH RECURSIVE step(word, pos, token, open) AS (
-    SELECT word, pos, token, true FROM word_tokens
+WITH RECURSIVE step(place, token, open) AS (
+    SELECT place, token, true FROM word_tokens
     UNION ALL
-    SELECT word, pos, CASE WHEN pos = best & 4294967295 THEN best >> 32 ELSE token END, best IS NOT NULL
-    FROM (
-        SELECT word, pos, token, before, min((merged << 32) | pos) OVER (PARTITION BY word) AS best
-        FROM (
-            SELECT word, pos, token, lead(token) OVER places AS next, lag(pos) OVER places AS before
-            FROM step WHERE open WINDOW places AS (PARTITION BY word ORDER BY pos)
-        ) LEFT JOIN merges ON token = first_token AND next = second_token
+    (
+        WITH best AS (
+            SELECT one.place >> 8 AS word, min((merged << 8) | (one.place & 255)) AS best
+            FROM step AS one
+            JOIN step AS two ON two.place = one.place + 1
+            JOIN merges ON pair = (one.token << 16) | two.token
+            WHERE one.open
+            GROUP BY word
+        )
+        SELECT place - (best IS NOT NULL AND place & 255 > best & 255)::BIGINT,
+               CASE WHEN place & 255 = best & 255 THEN best >> 8 ELSE token END,
+               best IS NOT NULL
+        FROM step LEFT JOIN best ON word = place >> 8
+        WHERE open AND (best IS NULL OR place & 255 <> (best & 255) + 1)
     )
-    WHERE best IS NULL OR before IS DISTINCT FROM (best & 4294967295)
 )
-SELECT word, count(*) AS n, string_agg(token, ' ' ORDER BY pos) AS ids, string_agg(hex, '' ORDER BY pos) AS decoded
+SELECT place >> 8 AS word, string_agg(token || ' ' || hex, ' ' ORDER BY place) AS tokens
 FROM step JOIN vocabulary USING (token) WHERE NOT open GROUP BY word
 """
 
@@ -57,13 +65,15 @@ class ByteBpe:
     def __init__(self, path: str):
         with open(path, "rb") as file:
             self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
+        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.bytes = [self.ranks[bytes([b])] for b in range(256)]
         self.known: dict[str, tuple[int, str, bytes]] = {}
         self.split = regex.compile(PATTERN).findall
-        merges = [(self.ranks[t[:i]], self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
+        merges = [(self.ranks[t[:i]] << 16 | self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
                   for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
-        first, second, merged = (pa.array(x, pa.int64()) for x in zip(*merges))
+        pair, merged = (pa.array(x, pa.int64()) for x in zip(*merges))
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
-        self._table("merges", first_token=first, second_token=second, merged=merged)
+        self._table("merges", pair=pair, merged=merged)
         self._table("vocabulary", token=pa.array(self.ranks.values(), pa.int64()), hex=pa.array([t.hex() for t in self.ranks]))
 
     def _table(self, name: str, **columns: pa.Array) -> None:
@@ -97,18 +107,20 @@ class ByteBpe:
 
     def learn(self, words: list[str]) -> None:
         """Encode and decode new words."""
-        place, pos, token = [], [], []
+        place, token = [], []
         for i, word in enumerate(words):
             data = word.encode()
             whole = self.ranks.get(data)
-            tokens = [whole] if whole is not None else self._long(data) if len(data) > LONG_WORD else \
-                [self.ranks[data[k : k + 1]] for k in range(len(data))]
-            place += [i] * len(tokens)
-            pos += range(len(tokens))
-            token += tokens
-        self._table("word_tokens", word=pa.array(place, pa.int64()), pos=pa.array(pos, pa.int64()), token=pa.array(token, pa.int64()))
-        for i, n, ids, decoded in self.db.execute(ENCODE).fetchall():
-            self.known[words[i]] = n, ids, bytes.fromhex(decoded)
+            if whole is not None or len(data) > LONG_WORD:
+                ids = self._long(data) if whole is None else [whole]
+                self.known[word] = len(ids), " ".join(map(str, ids)), b"".join(map(self.tokens.__getitem__, ids))
+            else:
+                place += range(i << 8, (i << 8) + len(data))
+                token += map(self.bytes.__getitem__, data)
+        self._table("word_tokens", place=pa.array(place, pa.int64()), token=pa.array(token, pa.int64()))
+        for i, tokens in self.db.execute(ENCODE).fetchall():
+            tokens = tokens.split(" ")
+            self.known[words[i]] = len(tokens) // 2, " ".join(tokens[::2]), bytes.fromhex("".join(tokens[1::2]))
 
     def encode(self, texts: list[str]) -> list[list[tuple[int, str, bytes]]]:
         """For each text its words' (number of tokens, ids, decoded bytes)."""

@@ -13,7 +13,9 @@ that Spark commits them, reads them in parallel and skips chunks by doc_id.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from loglens.session import new_work_dir
 from loglens.sources.tables import read_table
 
 BLOCK_IDS = 65_536
-CACHED_WORDS = 400_000
+CACHED_WORDS, CACHED_STEMS = 300_000, 1_000_000
 _CHUNK = ("part int, chunk int, first_id bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, "
           "blocks array<array<binary>>")
 
@@ -57,28 +59,50 @@ def unpack(blocks: list[list[bytes]]) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space and never joins
-    words across it, so each distinct word is encoded once.  Strings of
-    special tokens in a text are ordinary text."""
+    """Encodes texts with a tokenizer that lower-cases, drops white space and
+    never joins a letter with punctuation or anything across white space.
+    So words are looked up in small letters and without the punctuation that
+    ends them, and each distinct one is encoded once.  Strings of special
+    tokens in a text are ordinary text."""
+
+    ENDS = b".,;:!?|#$%&*"
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
+        self.stems: dict[bytes, bytes] = {}
+
+    def _learn(self, words: list[bytes]) -> None:
+        parts = []
+        for word in words:
+            stem = word.rstrip(self.ENDS)
+            cut = stem != word and stem.decode()[-1:].isalpha()
+            parts.append((stem, word[len(stem) :]) if cut else (word, b""))
+        if len(self.stems) > CACHED_STEMS:
+            self.stems = {}
+        new = list({p for pair in parts for p in pair} - self.stems.keys())
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        self.stems.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
+        self.known.update((w, self.stems[a] + self.stems[b]) for w, (a, b) in zip(words, parts))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
-        words = [text.encode().split() for text in texts]
+        words = [text.encode().lower().split() for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        new = list({w for text in words for w in text} - self.known.keys())
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        self._learn(list({w for text in words for w in text} - self.known.keys()))
         return [b"".join(map(self.known.__getitem__, text)) for text in words]
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
+
+
 def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Encode ``docs`` (doc_id, text) and write their ids to the new folder ``path``.
 
@@ -88,8 +112,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int) ->
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, end = WordEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder, end = _encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         part, first = TaskContext.get().partitionId(), 0
         for chunk, piece in enumerate(pieces(batches)):
             texts = [ids + end for ids in encoder.encode(piece.column("text").fill_null("").to_pylist())]
