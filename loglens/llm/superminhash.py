@@ -32,7 +32,9 @@ from loglens.session import new_work_dir
 from loglens.sources.tables import read_table
 
 _U = np.uint64
-BANDS, ROWS = 24, 4
+# Texts with 85 % in common miss each other with a chance of 1e-8, and those with
+# 10 % meet with one of 4e-5, so that a passage in many texts makes few false pairs.
+BANDS, ROWS = 40, 6
 
 
 def superminhash(sets: np.ndarray, bounds: np.ndarray, places: int) -> np.ndarray:
@@ -123,7 +125,7 @@ def _compare(percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: dict[str, list] = {"linked": [], "near": [], "far": []}
+            out: dict[str, list] = {"linked": [], "near": [], "far": [], "weight": [], "most": []}
             for hub_set, doc_set in zip(batch.column("hub_set").to_pylist(), batch.column("shingles").to_pylist()):
                 x, y = np.frombuffer(hub_set, _U), np.frombuffer(doc_set, _U)
                 lacks, more = np.setdiff1d(x, y, True), np.setdiff1d(y, x, True)
@@ -135,15 +137,19 @@ def _compare(percent: int):
                 out["near"].append(own[: max(0, len(own) - weight // (100 + percent))])
                 need = max(1, -((spare - weight) // (100 + percent)))
                 out["far"].append(own[:0] if linked else own[: len(own) - need + 1])
+                out["weight"].append(weight - spare / 2)
+                out["most"].append((100 + percent) * len(own))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("hub"), batch.column("doc"), pa.array(out["linked"], pa.bool_()),
-                 pa.array(out["near"], pa.list_(pa.int64())), pa.array(out["far"], pa.list_(pa.int64()))],
+                 pa.array(out["near"], pa.list_(pa.int64())), pa.array(out["far"], pa.list_(pa.int64())),
+                 pa.array(out["weight"], pa.float64()), pa.array(out["most"], pa.float64())],
                 ["hub", "doc", *out])
 
     return run
 
 
-_COMPARED = "hub bigint, doc bigint, linked boolean, near array<bigint>, far array<bigint>"
+_COMPARED = ("hub bigint, doc bigint, linked boolean, near array<bigint>, far array<bigint>, "
+             "weight double, most double")
 
 
 def _groups(docs: DataFrame, signed: DataFrame, words: int, percent: int) -> DataFrame:
@@ -170,14 +176,16 @@ def _groups(docs: DataFrame, signed: DataFrame, words: int, percent: int) -> Dat
     seen = compare(pairs)
     groups = connected_components(copies.union(seen.where("linked").select("doc", "hub")))
     seen = seen.join(groups, seen.doc == groups.node, "left").withColumn("component", F.coalesce("component", "doc"))
-    near = seen.select("hub", "doc", "component", F.explode("near").alias("shingle"), F.lit(False).alias("is_far"))
-    far = seen.where("not linked").select("hub", "doc", "component", F.explode("far").alias("shingle"), F.lit(True))
+    own = ["hub", "doc", "component", "weight", "most"]
+    near = seen.select(*own, F.explode("near").alias("shingle"), F.lit(False).alias("is_far"))
+    far = seen.where("not linked").select(*own, F.explode("far").alias("shingle"), F.lit(True))
     sides, key = near.union(far), ["hub", "shingle"]
     mixed = sides.groupBy(*key).agg(F.min("component").alias("low"), F.max("component").alias("high"), F.bool_or("is_far").alias("any_far"))
     sides = sides.join(mixed.where("any_far and low < high").select(*key), key).checkpoint()
-    one = sides.where("not is_far").select(*key, F.col("doc").alias("x"), F.col("component").alias("of_x"))
-    two = sides.where("is_far").select(*key, F.col("doc").alias("y"), F.col("component").alias("of_y"))
-    pairs = one.join(two, key).where("of_x <> of_y").select(F.least("x", "y").alias("hub"), F.greatest("x", "y").alias("doc"))
+    one, two = sides.where("not is_far").alias("one"), sides.where("is_far").alias("two")
+    possible = "one.component <> two.component and one.weight + two.weight <= least(one.most, two.most)"
+    pairs = one.join(two, key).where(possible).select(
+        F.least("one.doc", "two.doc").alias("hub"), F.greatest("one.doc", "two.doc").alias("doc"))
     more = compare(pairs.distinct()).where("linked").select("doc", "hub")
     return connected_components(groups.union(more))
 
