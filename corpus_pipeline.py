@@ -41,10 +41,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 100 bytes or more that an earlier document holds; drop texts that vanish."""
-    cut = remove_repeats(docs, whole_characters=True).select("doc_id", F.col("kept").cast("string").alias("text"))
-    rest = docs.drop("text", "n_chars")
-    joined = cut.join(rest, cut.doc_id.eqNullSafe(rest.doc_id)).drop(rest.doc_id)
-    return joined.where("text <> ''").withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    others = [c for c in docs.columns if c not in {"doc_id", "text", "n_chars"}]
+    cut = remove_repeats(docs, whole_characters=True, others=others).withColumn("text", F.col("kept").cast("string"))
+    left = cut.where("text <> ''").select("doc_id", "text", *(f"rest.{c}" for c in others), F.length("text").cast("bigint").alias("n_chars"))
+    return left.select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loglens.llm.words import hash_segments, long_words, mix, pieces, text_bytes
 from loglens.operators.ordering import with_positions
@@ -263,12 +264,13 @@ def _cut(whole_characters: bool):
                 kept.append(text[end:])
                 out.append((doc_id, b"".join(kept), len(text), removed, count))
             types = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], [c.split()[0] for c in _CUT.split(", ")])
+            names = [c.split()[0] for c in _CUT.split(", ")]
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(zip(*out), types)), batch.column("rest")], [*names, "rest"])
 
     return run
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool = False, others: list[str] | None = None) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts earlier.
 
     Earlier means in a document of smaller doc_id, or before in the same one;
@@ -278,10 +280,12 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
     ``whole_characters``, characters that a stretch covers in part stay.
 
     A null text is empty.  Rows that share a doc_id, or have none, are
-    documents of their own, in some fixed order.  Other columns are ignored.
+    documents of their own, in some fixed order.  The columns ``others`` of
+    ``docs`` are returned in a struct ``rest``; any more are ignored.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"),
+                       F.struct(*(F.col(c) for c in others or ["doc_id"])).alias("rest"))
     if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
         docs = docs.withColumn("row", F.col("doc_id"))
     else:
@@ -300,7 +304,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
         .mapInArrow(_sorted_repeats(length), "row bigint, first bigint, end bigint")
     spans = known.where("bytes is null").select("row", "first", "end").union(partial)
     spans = spans.groupBy("row").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
-    return docs.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(_cut(whole_characters), _CUT)
+    schema = T.StructType([*T.StructType.fromDDL(_CUT), docs.schema["rest"]])
+    return docs.join(spans, "row", "left").select("doc_id", "text", "spans", "rest").mapInArrow(_cut(whole_characters), schema)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
