@@ -176,14 +176,18 @@ def _groups(docs: DataFrame, signed: DataFrame, words: int, percent: int) -> Dat
     seen = compare(pairs)
     groups = connected_components(copies.union(seen.where("linked").select("doc", "hub")))
     seen = seen.join(groups, seen.doc == groups.node, "left").withColumn("component", F.coalesce("component", "doc"))
-    own = ["hub", "doc", "component", "weight", "most"]
+    # Members of several hubs meet each other under the first hub that both have.
+    seen = seen.join(seen.groupBy("doc").agg(F.min("hub").alias("top")), "doc")
+    own = ["hub", "doc", "component", "weight", "most", "top"]
     near = seen.select(*own, F.explode("near").alias("shingle"), F.lit(False).alias("is_far"))
     far = seen.where("not linked").select(*own, F.explode("far").alias("shingle"), F.lit(True))
     sides, key = near.union(far), ["hub", "shingle"]
-    mixed = sides.groupBy(*key).agg(F.min("component").alias("low"), F.max("component").alias("high"), F.bool_or("is_far").alias("any_far"))
-    sides = sides.join(mixed.where("any_far and low < high").select(*key), key).checkpoint()
+    mixed = sides.groupBy(*key).agg(F.min("component").alias("low"), F.max("component").alias("high"), F.bool_or("is_far").alias("any_far"),
+                                     F.min("top").alias("first"), F.max("top").alias("last"))
+    sides = sides.join(mixed.where("any_far and low < high and (first < last or first = hub)").select(*key), key).checkpoint()
     one, two = sides.where("not is_far").alias("one"), sides.where("is_far").alias("two")
-    possible = "one.component <> two.component and one.weight + two.weight <= least(one.most, two.most)"
+    possible = "one.component <> two.component and one.weight + two.weight <= least(one.most, two.most) " \
+               "and (one.top <> two.top or one.top = hub)"
     pairs = one.join(two, key).where(possible).select(
         F.least("one.doc", "two.doc").alias("hub"), F.greatest("one.doc", "two.doc").alias("doc"))
     more = compare(pairs.distinct()).where("linked").select("doc", "hub")
