@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUAD = r"^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}$"
+_QUAD = r"^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -22,7 +22,7 @@ def _c(col: Column | str) -> Column:
 def octets(ip: Column | str) -> Column:
     """array<int> of the four octet values, or NULL when the address is invalid."""
     ip = _c(ip)
-    parts = F.transform(F.split(ip, r"\."), lambda p: p.cast("int"))
+    parts = F.transform(F.split(ip, r"\."), lambda p: p.try_cast("int"))
     ok = ip.rlike(_QUAD) & F.forall(parts, lambda v: v <= 255)
     return F.when(ok, parts)
 

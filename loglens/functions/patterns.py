@@ -31,7 +31,7 @@ IP_REGION = rf"(?d)^({NWS}+)\t({NWS}+.*)\z"
 SUBNET = rf"(?d)^({NWS}+)\t({NWS}+)\z"
 # Combined access log format; only a prefix has to match.
 ACCESS_LOG = (
-    r'^([\d.]+)' + WS + rf'({NWS}*){WS}({NWS}*){WS}\[(.*?)\]{WS}"(.*?)"{WS}(\d+){WS}({NWS}*){WS}"(.*?)"{WS}"(.*?)"'
+    r'(?d)^([\d.]+)' + WS + rf'({NWS}*){WS}({NWS}*){WS}\[(.*?)\]{WS}"(.*?)"{WS}(\d+){WS}({NWS}*){WS}"(.*?)"{WS}"(.*?)"'
 )
 # Timestamp of the access log, offset removed.
 ACCESS_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"

@@ -47,7 +47,7 @@ def upsert_latest(writes: DataFrame, key: list[str] = VIDEO_KEY, version: str =
     """
     cols = [c for c in writes.columns]
     rest = [c for c in cols if c not in key]
-    latest = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(F.col(version), *[F.col(c) for c in rest]))
+    latest = F.max(F.struct(version, *[c for c in rest if c != version]))
     return writes.groupBy(*key).agg(latest.alias("_w")).select(*key, *[F.col("_w")[c].alias(c) for c in rest])
 
 
@@ -71,12 +71,10 @@ def write_keyed(df: DataFrame, path: str, partitions: int | None = None) -> None
 
     Rows are range-partitioned on (tag, user_id), so a tag holding a third of
     all keys is split over many tasks and files.  Null key columns are
-    rejected: the job fails instead of writing a row no key can reach.
+    rejected: such a row fails the job before it is written.
     """
-    from pyspark.sql import Observation
-
-    obs = Observation("keyed_write")
-    checked = df.observe(obs, F.count_if(F.col("tag").isNull() | F.col("user_id").isNull()).alias("null_keys"))
+    missing = F.col("tag").isNull() | F.col("user_id").isNull()
+    checked = df.withColumn("tag", F.when(missing, F.raise_error(F.lit("a row has a null key column"))).otherwise(F.col("tag")))
     ranged = (checked.repartitionByRange(partitions, "tag", "user_id") if partitions
               else checked.repartitionByRange("tag", "user_id"))
     (
@@ -85,12 +83,11 @@ def write_keyed(df: DataFrame, path: str, partitions: int | None = None) -> None
         .partitionBy("tag")
         .parquet(path)
     )
-    if obs.get["null_keys"]:
-        raise ValueError(f"{obs.get['null_keys']} rows with a null key column written to {path}")
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*VIDEO_COLUMNS)
+    """The stored table.  Tags are read as text; as none is null, a missing folder value is the empty tag."""
+    return spark.read.schema(VIDEO_SCHEMA).parquet(path).select(*VIDEO_COLUMNS).fillna("", ["tag"])
 
 
 def publish(spark: SparkSession, table: str, path: str) -> None:

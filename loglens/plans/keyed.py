@@ -45,11 +45,12 @@ def merge_video_writes(spark: SparkSession, folder: str, output: str | None = No
         split_seq = int(writes.agg(F.percentile_approx("write_seq", 0.5, 10000)).first()[0])
     root = output or new_work_dir(spark, "videos_versions")
     current = resolve_to(spark, writes.where(F.col("write_seq") < split_seq), f"{root}/v1")
-    K.publish(spark, table, f"{root}/v1")
+    if not current.isEmpty():
+        K.publish(spark, table, f"{root}/v1")
     new = writes.where(F.col("write_seq") >= split_seq)
     K.write_keyed(K.validate_videos(K.merge_writes(current, new)), f"{root}/v2")
     K.publish(spark, table, f"{root}/v2")
-    return spark.table(table).select(*K.VIDEO_COLUMNS)
+    return K.read_keyed(spark, f"{root}/v2")
 
 
 MERGE_VIDEO_WRITES_SQL = UPSERT_LATEST_SQL

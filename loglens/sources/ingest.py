@@ -8,7 +8,7 @@ of it is built-in expressions inside whole-stage code generation, and a bad
 line never raises: every cast is a ``try_cast``.
 
 ``write_ingest`` writes parsed rows and quarantined lines in ONE pass over
-the input into one folder laid out as ``kind=parsed`` / ``kind=rejected``, so
+the input into one folder laid out as ``kind=parsed`` / ``kind=rejected <file>``, so
 the raw lines are read once; counters can be observed on that same pass.
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import patterns as P
 from loglens.functions.text import strip_unicode
+from loglens.session import path_exists
 
 LOG_COLUMNS = ["line_id", "ip", "day", "request", "size", "response_code", "info"]
 USER_COLUMNS = ["line_id", "ip", "browser", "sex", "age"]
@@ -49,7 +50,7 @@ def _groups(pattern: str, n: int, prefix: bool = False) -> Column:
     """
     v = F.col("value")
     plain = F.instr(v, _SEP) == 0
-    whole = ("(?s)" + pattern + ".*") if prefix else pattern
+    whole = pattern + "(?s:.*)" if prefix else pattern
     joined = F.regexp_replace(v, whole, _SEP.join(f"${i}" for i in range(1, n + 1)))
     return F.when(plain & (F.instr(joined, _SEP) > 0), F.split(joined, _SEP)).when(
         ~plain & v.rlike(pattern), F.array(*[F.regexp_extract(v, pattern, i) for i in range(1, n + 1)])
@@ -252,19 +253,21 @@ def write_ingest(
     observation: Observation | None = None,
 ) -> None:
     """Write parsed rows under ``path/kind=parsed`` and quarantined lines
-    under ``path/kind=rejected`` in one pass over the input.
+    under ``path/kind=rejected <file>`` in one pass over the input.
 
     Partitions are overwritten dynamically: only the partition values present
     in this input are replaced, so re-ingesting some days keeps the others,
-    and a rerun gives the same table.
+    and a rerun gives the same table.  Quarantined lines are laid out by their
+    input file, so only those of files ingested again are replaced.
     """
     raw = [c for c in ("file_name", "batch_file", "value") if c in df.columns]
     data = [c for c in columns if c not in partition_by]
+    file = next((F.col(c) for c in raw if c != "value"), F.lit(None).cast("string"))
     out = df
     if observation is not None:
         out = out.observe(observation, *counter_columns(df))
     out = out.select(
-        F.when(F.col("fits"), F.lit("parsed")).otherwise(F.lit("rejected")).alias("kind"),
+        F.when(F.col("fits"), F.lit("parsed")).otherwise(F.concat_ws(" ", F.lit("rejected"), file)).alias("kind"),
         *[F.col(c) for c in data],
         *[F.when(~F.col("fits"), F.col(c)).alias(f"q_{c}") for c in raw],
         *[F.col(c) for c in partition_by],
@@ -279,13 +282,15 @@ def write_ingest(
 
 def read_ingested(spark, path: str, columns: list[str]) -> DataFrame:
     """The parsed table written by ``write_ingest``, in its column order."""
-    df = spark.read.option("basePath", f"{path}/kind=parsed").parquet(f"{path}/kind=parsed")
-    return df.select(*columns)
+    parsed = f"{path}/kind=parsed"
+    if not path_exists(spark, parsed):  # no line fitted
+        return spark.read.parquet(path).where("kind = 'parsed'").select(*columns)
+    return spark.read.option("basePath", parsed).parquet(parsed).select(*columns)
 
 
 def read_quarantine(spark, path: str) -> DataFrame:
     """Lines set aside by ``write_ingest``: line_id and the raw columns."""
-    df = spark.read.option("basePath", f"{path}/kind=rejected").parquet(f"{path}/kind=rejected")
+    df = spark.read.parquet(path).where("kind like 'rejected%'")
     raw = [c for c in df.columns if c.startswith("q_")]
     return df.select("line_id", *[F.col(c).alias(c[2:]) for c in raw])
 

@@ -109,8 +109,11 @@ def restamp_partition(spark: SparkSession, table: str, column: str, old, new) ->
     When ``new`` is not a partition yet this is a catalog rename: no data
     file is read or written.  Otherwise the old partition's rows are
     appended to the new one and the old partition is dropped from the
-    catalog (its files stay where they are; the table is external).
+    catalog (its files stay where they are; the table is external).  Equal
+    values leave the table as it is.
     """
+    if str(old) == str(new):
+        return
     existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     if f"{column}={old}" not in existing:
         return

@@ -39,7 +39,7 @@ def import_csv(spark: SparkSession, path: str, schema, output: str) -> DataFrame
     """Load CSV files with a header into a Parquet table at ``output``,
     skipping lines that do not fit the schema; returns that table.
 
-    A line is skipped when a field does not parse as its column's type or
+    Quoted fields may hold doubled quotes and line breaks.  A row is skipped when a field does not parse as its column's type or
     the field count differs.  The rows are written whole in the same pass
     that parses them: the CSV reader parses only the columns a query asks
     for, so a lazy filter on the corrupt-record column would keep lines that
@@ -54,6 +54,8 @@ def import_csv(spark: SparkSession, path: str, schema, output: str) -> DataFrame
     df = (
         spark.read.schema(with_corrupt)
         .option("header", "true")
+        .option("multiLine", "true")
+        .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt")
         .csv(path)

@@ -85,3 +85,13 @@ def test_preview_overall_and_per_group(spark):
     assert [r["id"] for r in preview(df, 4, order=["id"]).collect()] == [0, 1, 2, 3]
     per = preview(df, 2, per=["g"], order=["id"]).collect()
     assert sorted((r["g"], r["id"]) for r in per) == [(0, 0), (0, 3), (1, 1), (1, 4), (2, 2), (2, 5)]
+
+
+def test_addresses_with_unusual_line_ends_are_invalid(spark):
+    from loglens.functions import ipv4
+    from loglens.operators.extensions import sql_with_functions
+
+    df = spark.createDataFrame([("10.0.0.1\u0085",), ("10.0.0.1\n",), ("10.0.0.1",)], "ip string")
+    assert [r[0] for r in df.select(ipv4.octet_sum("ip")).collect()] == [None, None, 11]
+    found = sql_with_functions(spark, "SELECT octet_sum(ip) FROM odd_addresses", {"odd_addresses": df})
+    assert [r[0] for r in found.collect()] == [None, None, 11]

@@ -119,7 +119,7 @@ def test_write_ingest_keeps_other_days_and_quarantines(spark, tmp_path):
     ]
     path = str(tmp_path / "logs")
     I.write_ingest(I.parse_user_logs(_lines(spark, lines, "day1")), path, I.LOG_COLUMNS, ("day",))
-    again = ["10.0.0.9\t\t\t20260302120000\t/c\t3\t500\tAgent z"]
+    again = ["10.0.0.9\t\t\t20260302120000\t/c\t3\t500\tAgent z", "", "other broken line"]
     I.write_ingest(I.parse_user_logs(_lines(spark, again, "day2")), path, I.LOG_COLUMNS, ("day",))
     table = I.read_ingested(spark, path, I.LOG_COLUMNS)
     assert table.columns == I.LOG_COLUMNS
@@ -130,4 +130,27 @@ def test_write_ingest_keeps_other_days_and_quarantines(spark, tmp_path):
     (text_dir / "a.txt").write_text("x\ny\n")
     assert [r[0] for r in read_lines(spark, str(text_dir)).collect()] == ["x", "y"]
     q = I.read_quarantine(spark, path).collect()
-    assert [tuple(r) for r in q] == [(2, "day1", "broken line")]
+    assert sorted(tuple(r) for r in q) == [(1, "day2", ""), (2, "day1", "broken line"), (2, "day2", "other broken line")]
+
+
+def test_access_lines_fit_with_and_without_a_nul(spark):
+    # Made-up lines: the same ones with a NUL in the ignored tail, and a line break inside the agent.
+    good = '10.1.2.3 - - [12/Mar/2026:17:17:34 +0300] "GET / HTTP/1.1" 200 10 "-" "A"'
+    broken = good[:-2] + 'x\ny"'
+    values = [good, good + "\ntail", good + "\0", broken, broken + "\0"]
+    fits = {r.line_id: r.fits for r in I.parse_access_log(_lines(spark, values)).select("line_id", "fits").collect()}
+    assert fits == {0: True, 1: True, 2: True, 3: False, 4: False}
+
+
+def test_csv_with_quotes_and_line_breaks(spark, tmp_path):
+    from loglens.sources.tables import import_csv
+
+    (tmp_path / "in.csv").write_text('id,title\n1,"say ""yes"""\n2,"two\nlines"\nx,bad\n3,plain\n')
+    rows = import_csv(spark, str(tmp_path / "in.csv"), _csv_schema(), str(tmp_path / "out")).collect()
+    assert sorted(tuple(r) for r in rows) == [(1, 'say "yes"'), (2, "two\nlines"), (3, "plain")]
+
+
+def _csv_schema():
+    from pyspark.sql.types import StructType
+
+    return StructType.fromDDL("id int, title string")

@@ -36,7 +36,8 @@ def test_stored_table_prunes_by_tag(spark):
     K.write_keyed(K.validate_videos(K.upsert_latest(_writes(spark))), path)
     rows = K.key_range_rows(K.read_keyed(spark, path), "music", 10, 5000)
     plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(tag" in plan and "(tag#" in plan and "music" in plan
+    filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "tag#" in filters and "music" in filters
     assert "PushedFilters: [IsNotNull(user_id), GreaterThanOrEqual(user_id,10)" in plan
     assert K.key_range_scan(K.read_keyed(spark, path), "music", 10, 5).count() == 0
 
@@ -66,3 +67,16 @@ def test_key_lookup_one_row_per_present_key(spark):
     got = {(r["tag"], r["user_id"]): (r["title"], r["added_date"]) for r in keyed.video_key_lookup(spark, SF, keys).collect()}
     assert keyed.video_key_lookup(spark, SF, keys).count() == 3
     assert got == {k: resolved[k] for k in present}
+
+
+def test_tags_are_kept_as_written_and_null_keys_fail(spark, tmp_path):
+    import pytest
+
+    row = {c: None for c in K.VIDEO_COLUMNS}
+    rows = [row | {"tag": t, "user_id": 1, "write_seq": 1} for t in ("007", "8", "")]
+    K.write_keyed(spark.createDataFrame(rows, K.VIDEO_SCHEMA), str(tmp_path / "tags"))
+    assert sorted(r.tag for r in K.read_keyed(spark, str(tmp_path / "tags")).collect()) == ["", "007", "8"]
+    K.write_keyed(spark.createDataFrame([], K.VIDEO_SCHEMA), str(tmp_path / "none"))
+    assert K.read_keyed(spark, str(tmp_path / "none")).count() == 0
+    with pytest.raises(Exception, match="null key"):
+        K.write_keyed(spark.createDataFrame([row], K.VIDEO_SCHEMA), str(tmp_path / "bad"))

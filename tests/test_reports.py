@@ -48,6 +48,9 @@ def test_restamp_into_existing_day_moves_rows(spark):
     sinks.register_table(spark, "restamp_test", "logs", ingest.TABLES["user_log_lines"][2], f"{path}/kind=parsed",
                          ["day"])
     before = {r["day"]: r["count"] for r in spark.table("restamp_test.logs").groupBy("day").count().collect()}
+    rows = spark.table("restamp_test.logs").count()
+    sinks.restamp_partition(spark, "restamp_test.logs", "day", 20260310, 20260310)
+    assert spark.table("restamp_test.logs").count() == rows
     sinks.restamp_partition(spark, "restamp_test.logs", "day", 20260310, 20260311)
     after = {r["day"]: r["count"] for r in spark.table("restamp_test.logs").groupBy("day").count().collect()}
     assert 20260310 not in after
