@@ -121,11 +121,14 @@ def _compare(percent: int):
     Let the hub hold h shingles, and let a member lack d of them and have a
     others.  Two members that share s of these differences have h - d - d' + s
     shingles in common and h + a + a' - s in all, which bounds s from below.
+    Also, a similar text lacks few of the member's shingles.  If the member has
+    more than so many that the hub has not, the two share one of the first of
+    these, and what both lack of the hub need not be looked at.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: dict[str, list] = {"linked": [], "near": [], "far": [], "weight": [], "most": []}
+            out: dict[str, list] = {"linked": [], "near": [], "far": [], "weight": [], "most": [], "own": [], "common": []}
             for hub_set, doc_set in zip(batch.column("hub_set").to_pylist(), batch.column("shingles").to_pylist()):
                 x, y = np.frombuffer(hub_set, _U), np.frombuffer(doc_set, _U)
                 lacks, more = np.setdiff1d(x, y, True), np.setdiff1d(y, x, True)
@@ -133,23 +136,28 @@ def _compare(percent: int):
                 spare = (100 - percent) * len(x)
                 linked = weight <= spare
                 own = np.concatenate([more, lacks]).view(np.int64)
+                first = (100 - percent) * len(y) // 100 + 1
+                top = first if len(more) >= first else len(own)
                 out["linked"].append(linked)
-                out["near"].append(own[: max(0, len(own) - weight // (100 + percent))])
+                out["near"].append(own[: max(0, min(top, len(own) - weight // (100 + percent)))])
                 need = max(1, -((spare - weight) // (100 + percent)))
-                out["far"].append(own[:0] if linked else own[: len(own) - need + 1])
+                out["far"].append(own[:0] if linked else own[: min(top, len(own) - need + 1)])
                 out["weight"].append(weight - spare / 2)
                 out["most"].append((100 + percent) * len(own))
+                out["own"].append(len(more))
+                out["common"].append(len(y) - len(more))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("hub"), batch.column("doc"), pa.array(out["linked"], pa.bool_()),
                  pa.array(out["near"], pa.list_(pa.int64())), pa.array(out["far"], pa.list_(pa.int64())),
-                 pa.array(out["weight"], pa.float64()), pa.array(out["most"], pa.float64())],
+                 pa.array(out["weight"], pa.float64()), pa.array(out["most"], pa.float64()),
+                 pa.array(out["own"], pa.int32()), pa.array(out["common"], pa.int32())],
                 ["hub", "doc", *out])
 
     return run
 
 
 _COMPARED = ("hub bigint, doc bigint, linked boolean, near array<bigint>, far array<bigint>, "
-             "weight double, most double")
+             "weight double, most double, own int, common int")
 
 
 def _groups(docs: DataFrame, signed: DataFrame, words: int, percent: int) -> DataFrame:
@@ -178,16 +186,20 @@ def _groups(docs: DataFrame, signed: DataFrame, words: int, percent: int) -> Dat
     seen = seen.join(groups, seen.doc == groups.node, "left").withColumn("component", F.coalesce("component", "doc"))
     # Members of several hubs meet each other under the first hub that both have.
     seen = seen.join(seen.groupBy("doc").agg(F.min("hub").alias("top")), "doc")
-    own = ["hub", "doc", "component", "weight", "most", "top"]
-    near = seen.select(*own, F.explode("near").alias("shingle"), F.lit(False).alias("is_far"))
-    far = seen.where("not linked").select(*own, F.explode("far").alias("shingle"), F.lit(True))
+    cols = ["hub", "doc", "component", "weight", "most", "own", "common", "top"]
+    near = seen.select(*cols, F.posexplode("near").alias("place", "shingle"), F.lit(False).alias("is_far"))
+    far = seen.where("not linked").select(*cols, F.posexplode("far").alias("place", "shingle"), F.lit(True))
     sides, key = near.union(far), ["hub", "shingle"]
     mixed = sides.groupBy(*key).agg(F.min("component").alias("low"), F.max("component").alias("high"), F.bool_or("is_far").alias("any_far"),
                                      F.min("top").alias("first"), F.max("top").alias("last"))
     sides = sides.join(mixed.where("any_far and low < high and (first < last or first = hub)").select(*key), key).checkpoint()
     one, two = sides.where("not is_far").alias("one"), sides.where("is_far").alias("two")
-    possible = "one.component <> two.component and one.weight + two.weight <= least(one.most, two.most) " \
-               "and (one.top <> two.top or one.top = hub)"
+    # The first difference that two texts share leaves them only those behind it to share.
+    both = 100 + percent
+    possible = f"""one.component <> two.component and (one.top <> two.top or one.top = hub)
+        and one.weight + two.weight <= least(one.most - {both} * one.place, two.most - {both} * two.place)
+        and {percent}L * (one.own + one.common + two.own + two.common)
+            <= {both}L * (least(one.common, two.common) + greatest(0, least(one.own - one.place, two.own - two.place)))"""
     pairs = one.join(two, key).where(possible).select(
         F.least("one.doc", "two.doc").alias("hub"), F.greatest("one.doc", "two.doc").alias("doc"))
     more = compare(pairs.distinct()).where("linked").select("doc", "hub")
