@@ -9,8 +9,9 @@ and cached, so a level shuffles only the frontier.  A source with more edges
 than one partition's share is split over several salts by a hash of ``dst``,
 and its frontier row is repeated once per salt, so no task expands much more
 than one share of the edges.  Every new level is checkpointed to the
-session's checkpoint folder, so each level's plan reads finished tables
-instead of growing, and survives executor loss.
+session's checkpoint folder, and every few levels the vertices reached so far
+are merged into one such table.  So a plan reads a bounded number of finished
+tables however deep the search goes, and survives executor loss.
 """
 
 from __future__ import annotations
@@ -23,6 +24,17 @@ from loglens.operators.ordering import _partitions
 from loglens.session import checkpoint_root
 
 
+# Levels between two merges of the reached vertices: each vertex is rewritten
+# once per so many levels, and a plan reads at most one table more than that.
+MERGE_EVERY = 8
+
+
+def _with_level(reached: DataFrame, level: DataFrame, depth: int) -> DataFrame:
+    """The reached vertices and a new level, merged into one table at times."""
+    reached = reached.unionByName(level)
+    return reached.checkpoint() if depth % MERGE_EVERY == 0 else reached
+
+
 def follower_edges(edges: DataFrame) -> DataFrame:
     """Hops go from follower to followed user; null ids and self-loops dropped."""
     return (
@@ -123,14 +135,11 @@ def bfs_levels(
                 .agg(F.min("src").alias("parent"))
                 .join(reached.select("vertex"), "vertex", "left_anti")
                 .select("vertex", F.lit(depth).alias("depth"), "parent")
-                .checkpoint(eager=False)
+                .checkpoint()
             )
-            # The one action of the level: it computes and checkpoints it.
-            if nxt.count() == 0:
+            if nxt.isEmpty():
                 break
-            # Each level is a checkpointed table; the reached set is their
-            # union, so no level is rewritten.
-            reached = reached.unionByName(nxt)
+            reached = _with_level(reached, nxt, depth)
             frontier = nxt.select("vertex")
         return reached
     finally:
@@ -169,10 +178,9 @@ def shortest_path(
                 .groupBy(F.col("dst").alias("vertex"))
                 .agg(F.min(F.concat("path", F.array("dst"))).alias("path"))
                 .join(reached, "vertex", "left_anti")
-                .checkpoint(eager=False)
+                .checkpoint()
             )
-            # The one action of the level: it computes and checkpoints the
-            # level and tells whether it is empty and whether it holds the target.
+            # Reads the stored level: is it empty, and does it hold the target?
             size, hits = nxt.agg(F.count(F.lit(1)), F.count_if(F.col("vertex") == target)).first()
             if hits:
                 return nxt.where(F.col("vertex") == target).select(
@@ -181,7 +189,7 @@ def shortest_path(
                 )
             if size == 0:
                 break
-            reached = reached.unionByName(nxt.select("vertex"))
+            reached = _with_level(reached, nxt.select("vertex"), depth)
             frontier = nxt
         return spark.createDataFrame([], schema)
     finally:

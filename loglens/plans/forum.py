@@ -21,11 +21,14 @@ SELECT parent_id AS question_id, post_id AS answer_id, owner_user_id, score FROM
 
 
 def expert_askers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Expert askers, written one id per line; returns the written ids."""
+    """Expert askers, written one id per line to ``<output>/users``, and their
+    number to ``<output>/total``; returns the written ids."""
     experts = Q.expert_askers(C.lines(spark, folder, "forum_posts"), min_favorites=100)
     out = output or new_work_dir(spark, "expert_askers")
-    experts.selectExpr("CAST(user_id AS STRING) AS value").write.mode("errorifexists").text(out)
-    return spark.read.text(out).selectExpr("CAST(value AS BIGINT) AS user_id")
+    experts.selectExpr("CAST(user_id AS STRING) AS value").write.mode("errorifexists").text(f"{out}/users")
+    users = spark.read.text(f"{out}/users")
+    users.selectExpr("CAST(count(*) AS STRING) AS value").write.mode("errorifexists").text(f"{out}/total")
+    return users.selectExpr("CAST(value AS BIGINT) AS user_id")
 
 
 EXPERT_ASKERS_SQL = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators import keyed as K
 from loglens.plans import common as C
-from loglens.session import new_work_dir
+from loglens.session import new_work_dir, path_exists
 
 
 def _writes(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,10 +57,17 @@ MERGE_VIDEO_WRITES_SQL = UPSERT_LATEST_SQL
 
 
 def key_range_scan(spark: SparkSession, folder: str, tag: str = "music", start: int = 10, end: int = 5000,
-                   output: str | None = None) -> DataFrame:
-    """Rows of one tag with start <= user_id <= end from the stored table."""
-    path = output or new_work_dir(spark, "videos")
-    resolve_to(spark, _writes(spark, folder), path)
+                   stored: str | None = None) -> DataFrame:
+    """Rows of one tag with start <= user_id <= end from the keyed table at ``stored``.
+
+    A table that is there already is read as it is, one tag's folder only.
+    Otherwise the write log is resolved and stored there first (by default in
+    a fresh folder).
+    """
+    path = stored or new_work_dir(spark, "videos")
+    # Spark writes the marker last, so a table cut off half-way does not count.
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        resolve_to(spark, _writes(spark, folder), path)
     return K.key_range_scan(K.read_keyed(spark, path), tag, start, end)
 
 
@@ -73,7 +80,10 @@ WHERE tag = 'music' AND user_id BETWEEN 10 AND 5000
 def video_key_lookup(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
     """Title and date of the resolved rows for a caller's table of (tag,
     user_id) keys; absent keys give no row, repeated keys one row."""
-    return K.key_lookup(K.upsert_latest(_writes(spark, folder)), keys, ["title", "added_date"])
+    # Only the asked keys' writes, and only the columns returned, are resolved.
+    columns = ["title", "added_date"]
+    asked = K.key_lookup(_writes(spark, folder), keys, [*columns, "write_seq"])
+    return K.upsert_latest(asked).select(*K.VIDEO_KEY, *columns)
 
 
 def key_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +112,7 @@ def prepare_videos(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_videos_per_tag(spark: SparkSession, folder: str) -> DataFrame:
-    writes = _writes(spark, folder)
+    writes = _writes(spark, folder).select(*K.VIDEO_KEY, "added_date", "write_seq")
     return K.latest_per_tag(K.upsert_latest(writes), writes)
 
 

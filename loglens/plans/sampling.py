@@ -31,10 +31,11 @@ def shuffle_ids(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> D
 
 
 def random_groups(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, output: str | None = None) -> DataFrame:
-    """Random groups of 1-5 ids, written one group per line; returns the
-    written groups read back with their sizes."""
+    """Random groups of 1-5 ids, written one group per line into a folder per
+    size; returns the written groups.  Sizes count ids, which may hold commas."""
     groups = S.random_groups(S.id_entries(C.lines(spark, folder, "id_lines")), seed)
     out = output or new_work_dir(spark, "random_groups")
-    groups.select("ids").write.mode("errorifexists").text(out)
+    groups.write.mode("errorifexists").partitionBy("size").text(out)
     back = spark.read.text(out)
-    return back.select(F.col("value").alias("ids"), F.size(F.split("value", ",")).cast("int").alias("size"))
+    size = F.col("size") if "size" in back.columns else F.lit(None)  # no ids, no folders
+    return back.select(F.col("value").alias("ids"), size.cast("int").alias("size"))

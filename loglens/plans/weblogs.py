@@ -218,8 +218,17 @@ WHERE ip NOT IN (SELECT ip FROM logs)
 """
 
 
-def traffic_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    return W.traffic_by_day(C.logs(spark, folder))
+def traffic_by_day(spark: SparkSession, folder: str, first_day: int | None = None, last_day: int | None = None,
+                   stored: str | None = None) -> DataFrame:
+    """Daily traffic, of all days or of a range (yyyyMMdd, both ends included).
+
+    ``stored`` names the output folder of an earlier ``ingest_user_logs``.
+    Only the range's day partitions of it are read; without it, the raw lines are.
+    """
+    from loglens.sources.ingest import LOG_COLUMNS, read_ingested
+
+    logs = read_ingested(spark, stored, LOG_COLUMNS) if stored else C.logs(spark, folder)
+    return W.traffic_by_day(logs, first_day, last_day)
 
 
 TRAFFIC_BY_DAY_SQL = f"""

@@ -107,3 +107,10 @@ def test_hot_source_is_split_and_search_matches(spark):
         rows = G.shortest_path(edges, 259, target, partitions=4).collect()
         want = brute_path(HOT, 259, target)
         assert (rows[0]["path"] if rows else None) == (",".join(map(str, want)) if want else None)
+
+
+def test_plan_stays_bounded_on_a_chain(spark):
+    chain = [(v, v + 1) for v in range(1, 22)]
+    levels = G.bfs_levels(_edges_df(spark, chain), 1, partitions=2)
+    assert {r["vertex"]: r["depth"] for r in levels.collect()} == {v: v - 1 for v in range(1, 23)}
+    assert levels._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") <= G.MERGE_EVERY

@@ -80,3 +80,12 @@ def test_tags_are_kept_as_written_and_null_keys_fail(spark, tmp_path):
     assert K.read_keyed(spark, str(tmp_path / "none")).count() == 0
     with pytest.raises(Exception, match="null key"):
         K.write_keyed(spark.createDataFrame([row], K.VIDEO_SCHEMA), str(tmp_path / "bad"))
+
+
+def test_range_scan_reads_a_stored_table_without_the_log(spark, tmp_path):
+    from loglens.plans import keyed
+
+    stored = str(tmp_path / "videos")
+    first = keyed.key_range_scan(spark, SF, stored=stored).collect()
+    again = keyed.key_range_scan(spark, str(tmp_path / "no-log"), stored=stored).collect()
+    assert first and sorted(first) == sorted(again)

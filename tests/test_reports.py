@@ -90,3 +90,22 @@ def test_observe_counts_skips_null_predicates(spark):
     observed, obs = observe_counts(df, "t", big=F.col("x") > 2, missing=F.col("x").isNull())
     assert observed.groupBy("x").count().count() == 3
     assert obs.get == {"rows": 4, "big": 2, "missing": 1}
+
+
+def test_traffic_of_a_day_range_reads_only_its_partitions(spark, tmp_path):
+    from loglens.plans import ingest
+
+    stored = str(tmp_path / "logs")
+    ingest.ingest_user_logs(spark, SF, stored)
+    part = weblogs.traffic_by_day(spark, SF, 20260310, 20260312, stored=stored)
+    every = weblogs.traffic_by_day(spark, SF).where("day between 20260310 and 20260312")
+    assert part.count() == 3 and sorted(part.collect()) == sorted(every.collect())
+    scan = part._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(day" in scan
+
+
+def test_expert_askers_writes_their_number(spark, tmp_path):
+    from loglens.plans import forum
+
+    users = forum.expert_askers(spark, SF, str(tmp_path / "experts"))
+    assert [int(r[0]) for r in spark.read.text(str(tmp_path / "experts/total")).collect()] == [users.count()]

@@ -63,3 +63,13 @@ def test_positions_do_not_depend_on_partitioning(spark):
     b = with_positions(df.repartition(7), ["k"], partitions=13).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
     assert all(r["pos"] == r["k"] + 1 for r in a)
+
+
+def test_group_size_counts_ids_that_hold_commas(spark, tmp_path):
+    from loglens.plans import sampling
+
+    ids = ["a,b", "c", "d,e,f", "g"] * 5
+    spark.createDataFrame(list(enumerate(ids)), "line_id bigint, value string").write.parquet(str(tmp_path / "id_lines.parquet"))
+    groups = sampling.random_groups(spark, str(tmp_path), output=str(tmp_path / "groups")).collect()
+    assert sum(r["size"] for r in groups) == len(ids)
+    assert sum(r["ids"].count(",") + 1 for r in groups) == sum(i.count(",") + 1 for i in ids)
