@@ -6,7 +6,11 @@ by frequency, and words seen once share one with all unknown words.  The
 network reads the classes of a text and predicts the next one; a word's
 probability is that of its class times its share in the class.  Training runs
 back-propagation through windows of fixed length; in training as in scoring
-the state is carried from window to window.
+the state is carried from window to window, to the end of the text.
+
+Every round of training reads all training texts.  Each task starts from the
+same weights and learns from its own blocks; the mean of what the tasks arrive
+at, by their numbers of tokens, starts the next round.
 
 The vocabulary grows with the corpus and is never sent anywhere whole.
 Documents are packed in blocks, each block asks for the counts of its own
@@ -15,6 +19,7 @@ distinct words, and a window over the word answers all blocks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,11 +36,15 @@ BLOCK_BYTES = 12 << 20
 HEAD, BINS = 72, 55  # single words and frequency bins: with the rare class, 128 in all
 RARE, CLASSES = HEAD + BINS, HEAD + BINS + 1
 HIDDEN, WINDOW = 32, 32
-FIT_WORDS = 500_000
+SHAPES = (CLASSES + 1, 3 * HIDDEN), (HIDDEN, 3 * HIDDEN), (HIDDEN, CLASSES), (CLASSES,)
+WEIGHTS = sum(map(math.prod, SHAPES))
+ROUNDS, RATE = 4, 0.01
+TASK_TOKENS = 2_000_000  # so many give a task enough steps between two means
 
 _BLOCK = "block bigint, doc_ids binary, no_id binary, taught binary, bounds binary, words binary, stream binary"
 _CODED = ("block bigint, doc_ids binary, no_id binary, taught binary, bounds binary, classes binary, "
           "known binary, base binary, inner binary")
+_LEARNED = "tokens bigint, state binary"
 _SCORE = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -105,15 +114,22 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class RecurrentModel:
-    """A gated recurrent unit over word classes with a softmax over the next class."""
+    """A gated recurrent unit over word classes with a softmax over the next class.
+
+    ``state`` is all that training changes: the weights, the running means of
+    their slopes and squared slopes, and how far each of these means is built up.
+    """
 
-    def __init__(self, seed: int = 7):
-        draw = np.random.default_rng(seed)
-        size = lambda *shape: (draw.normal(size=shape) / np.sqrt(shape[0])).astype(np.float32)
-        self.read = size(CLASSES + 1, 3 * HIDDEN)  # the last row stands for the start of a text
-        self.keep = size(HIDDEN, 3 * HIDDEN)
-        self.write = size(HIDDEN, CLASSES) * 0.1
-        self.usual = np.zeros(CLASSES, np.float32)
+    def __init__(self, state: np.ndarray | None = None, seed: int = 7):
+        if state is None:
+            draw = np.random.default_rng(seed)
+            read, keep, write = (draw.normal(size=shape) / np.sqrt(shape[0]) for shape in SHAPES[:3])
+            parts = [read, keep, write * 0.1, np.zeros(CLASSES + 2 * WEIGHTS + 2)]
+            state = np.concatenate([p.ravel() for p in parts]).astype(np.float32)
+        self.state = state
+        # the last row of ``read`` stands for the start of a text
+        self.read, self.keep, self.write, self.usual = (
+            part.reshape(shape) for part, shape in zip(np.split(state[:WEIGHTS], np.cumsum([math.prod(s) for s in SHAPES[:3]])), SHAPES))
 
     def step(self, state: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, ...]:
         a, g = self.read[seen], state @ self.keep
@@ -127,49 +143,57 @@ class RecurrentModel:
         out -= out.max(axis=1, keepdims=True)
         return out - np.log(np.exp(out).sum(axis=1, keepdims=True))
 
-    def fit(self, classes: np.ndarray, first: np.ndarray, streams: int = 64, rounds: int = 4, rate: float = 0.01) -> None:
-        """Truncated back-propagation over ``streams`` parts of the tokens side by side.
+    def fit(self, classes: np.ndarray, bounds: np.ndarray, rates: tuple[float, float] = (RATE, 0.1 * RATE), streams: int = 64) -> None:
+        """Truncated back-propagation over all texts, in up to ``streams`` rows of whole texts side by side.
 
-        ``first`` marks tokens that begin a text; there the state starts anew.
+        The state starts anew with each text.  The learning rate goes from the
+        first of ``rates`` to the second.
         """
-        length = len(classes) // streams
-        if not length:
-            streams, length = 1, len(classes)
-        seen = np.where(first, CLASSES, np.concatenate([[CLASSES], classes[:-1]]))
-        shape = lambda x: x[: streams * length].reshape(streams, length).T
-        goal, seen, fresh = shape(classes.astype(np.int64)), shape(seen), shape(first)
-        parts = [self.read, self.keep, self.write, self.usual]
-        mean, square = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts]
-        done, total = 0, rounds * -(-length // WINDOW)
-        for _ in range(rounds):
-            state = np.zeros((streams, HIDDEN), np.float32)
-            for start in range(0, length, WINDOW):
-                steps = []
-                for t in range(start, min(length, start + WINDOW)):
-                    state = state * ~fresh[t][:, None]
-                    after, *inner = self.step(state, seen[t])
-                    steps.append((t, state, after, *inner))
-                    state = after
-                slopes = [np.zeros_like(p) for p in parts]
-                back = np.zeros_like(state)
-                for t, before, after, z, r, own, new in reversed(steps):
-                    miss = np.exp(self.log_softmax(after))
-                    miss[np.arange(streams), goal[t]] -= 1
-                    slopes[2] += after.T @ miss
-                    slopes[3] += miss.sum(axis=0)
-                    back = back + miss @ self.write.T
-                    to_new = back * (1 - z) * (1 - new**2)
-                    to_gates = np.concatenate([back * (before - new) * z * (1 - z), to_new * own * r * (1 - r)], axis=1)
-                    to_state = np.concatenate([to_gates, to_new * r], axis=1)
-                    np.add.at(slopes[0], seen[t], np.concatenate([to_gates, to_new], axis=1))
-                    slopes[1] += before.T @ to_state
-                    back = (back * z + to_state @ self.keep.T) * ~fresh[t][:, None]
-                done += 1
-                for part, slope, m, v in zip(parts, slopes, mean, square):
-                    slope = np.clip(slope / (streams * len(steps)), -0.1, 0.1)
-                    m += 0.1 * (slope - m)
-                    v += 0.01 * (slope**2 - v)
-                    part -= rate * (1 - 0.9 * done / total) * (m / (1 - 0.9**done)) / (np.sqrt(v / (1 - 0.99**done)) + 1e-8)
+        cuts = bounds[np.unique(np.searchsorted(bounds, np.linspace(0, bounds[-1], streams + 1)))]
+        order = np.argsort(-np.diff(cuts), kind="stable")
+        starts, sizes = cuts[:-1][order], np.diff(cuts)[order]
+        seen = np.roll(classes, 1)
+        seen[bounds[:-1]] = CLASSES
+        weights, mean, square = np.split(self.state[: 3 * WEIGHTS], 3)
+        built = self.state[3 * WEIGHTS :]
+        state, length = np.zeros((len(starts), HIDDEN), np.float32), int(sizes.max(initial=0))
+        for begin in range(0, length, WINDOW):
+            steps = []
+            for t in range(begin, min(length, begin + WINDOW)):
+                at = starts[: np.searchsorted(-sizes, -t, side="left")] + t
+                goes_on = (seen[at] != CLASSES)[:, None]
+                before = state[: len(at)] * goes_on
+                state, *inner = self.step(before, seen[at])
+                steps.append((at, goes_on, before, state, *inner))
+            at, _, before, after, *_ = (np.concatenate(x) for x in zip(*steps))
+            miss = np.exp(self.log_softmax(after))
+            miss[np.arange(len(at)), classes[at]] -= 1
+            down = miss @ self.write.T
+            to_read, to_keep = np.empty((2, len(at), 3 * HIDDEN), np.float32)
+            back, end = down[:0], len(at)
+            for now, goes_on, old, _, z, r, own, new in reversed(steps):
+                here = slice(end - len(now), end)
+                end -= len(now)
+                down[here][: len(back)] += back
+                back = down[here]
+                to_new = back * (1 - z) * (1 - new**2)
+                to_read[here, :HIDDEN] = back * (old - new) * z * (1 - z)
+                to_read[here, HIDDEN : 2 * HIDDEN] = to_new * own * r * (1 - r)
+                to_read[here, 2 * HIDDEN :] = to_new
+                to_keep[here, : 2 * HIDDEN] = to_read[here, : 2 * HIDDEN]
+                to_keep[here, 2 * HIDDEN :] = to_new * r
+                back = (back * z + to_keep[here] @ self.keep.T) * goes_on
+            by = np.argsort(seen[at], kind="stable")
+            first = np.flatnonzero(np.diff(seen[at][by].astype(np.int64), prepend=-1))
+            read = np.zeros_like(self.read)
+            read[seen[at][by[first]]] = np.add.reduceat(to_read[by], first, axis=0)
+            slope = np.concatenate([read.ravel(), (before.T @ to_keep).ravel(), (after.T @ miss).ravel(), miss.sum(axis=0)])
+            slope = np.clip(slope / (len(starts) * min(WINDOW, length)), -0.1, 0.1)
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope**2 - square)
+            built += np.array([0.1, 0.01], np.float32) * (1 - built)
+            rate = rates[0] + (rates[1] - rates[0]) * begin / length
+            weights -= rate * (mean / built[0]) / (np.sqrt(square / built[1]) + 1e-8)
 
     def log10(self, classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """log10 of the probability of each text's classes; texts run side by side, window by window."""
@@ -211,13 +235,64 @@ def _coder(vocabulary):
     return run
 
 
-def score_texts(docs: DataFrame, fit_words: int = FIT_WORDS) -> DataFrame:
+def _taught_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Classes and bounds of all texts to learn from, a number of blocks at a time."""
+    parts, sizes, n = [], [np.zeros(1, np.int64)], 0
+    for batch in batches:
+        for taught, bounds, classes in zip(*(c.to_pylist() for c in batch.columns)):
+            taught, size = np.frombuffer(taught, bool), np.diff(np.frombuffer(bounds, np.int64))
+            parts.append(np.frombuffer(classes, np.uint8)[np.repeat(taught, size)])
+            sizes.append(size[taught])
+            n += len(parts[-1])
+            if n >= TASK_TOKENS:
+                yield np.concatenate(parts), np.cumsum(np.concatenate(sizes))
+                parts, sizes, n = [], sizes[:1], 0
+    if n:
+        yield np.concatenate(parts), np.cumsum(np.concatenate(sizes))
+
+
+def _mean_state(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for all rows: their tokens, and the mean of their states by tokens."""
+    total, state = 0, np.zeros(3 * WEIGHTS + 2)
+    for batch in batches:
+        for tokens, part in zip(*(c.to_pylist() for c in batch.columns)):
+            total += tokens
+            state += (np.frombuffer(part, np.float32) - state) * (tokens / total)
+    if total:
+        yield _row(_LEARNED, [total, state.astype(np.float32)])
+
+
+def train(coded: DataFrame, tokens: int) -> RecurrentModel:
+    """The network fitted to all texts with ``taught`` in ``coded`` (taught, bounds, classes), which have ``tokens`` tokens."""
+    context, model = coded.sparkSession.sparkContext, RecurrentModel()
+    tasks = max(1, -(-tokens // TASK_TOKENS))
+    blocks = coded.select("taught", "bounds", "classes").coalesce(tasks)
+    for done in range(ROUNDS if tokens else 0):
+        shared = context.broadcast(model.state)
+        rates = tuple(RATE * (1 - 0.9 * x / ROUNDS) for x in (done, done + 1))
+
+        def learn(batches: Iterator[pa.RecordBatch], shared=shared, rates=rates) -> Iterator[pa.RecordBatch]:
+            own, n = RecurrentModel(shared.value.copy()), 0
+            for classes, bounds in _taught_texts(batches):
+                own.fit(classes, bounds, rates)
+                n += len(classes)
+            if n:
+                yield _row(_LEARNED, [n, own.state])
+
+        # means of about as many tasks as there are means, so that neither a task nor the driver reads all
+        means = blocks.mapInArrow(learn, _LEARNED).repartition(math.isqrt(tasks)).mapInArrow(_mean_state, _LEARNED)
+        mean = next(_mean_state(iter(means.toArrow().to_batches())))
+        model = RecurrentModel(np.frombuffer(mean["state"][0].as_py(), np.float32))
+        shared.unpersist()
+    return model
+
+
+def score_texts(docs: DataFrame) -> DataFrame:
     """Score the texts of ``docs`` (doc_id, text, taught), learning from the rows with ``taught``.
 
     A text is its words, A-Z lower-cased, and an end; a null text is just the
     end.  Every word that no training text holds counts as the same unknown
-    word.  Word counts cover all training texts; the network is fitted to
-    about ``fit_words`` of their words, taken from all blocks of documents.
+    word.  Word counts and the network are learned from all training texts.
     Returns one row per row: doc_id, n_tokens, n_known (tokens seen in
     training), base_score (log10 probability by smoothed word counts), score
     (log10 probability by the model) and train_tokens.
@@ -242,34 +317,14 @@ def score_texts(docs: DataFrame, fit_words: int = FIT_WORDS) -> DataFrame:
         .write.parquet(paths[2])
     coded = spark.read.parquet(paths[2])
 
-    share = fit_words // max(1, coded.count())
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for taught, bounds, classes in zip(*(c.to_pylist() for c in batch.columns)):
-                bounds, classes = np.frombuffer(bounds, np.int64), np.frombuffer(classes, np.uint8)
-                taken = np.random.default_rng(1).permutation(np.flatnonzero(np.frombuffer(taught, bool)))
-                parts, room = [], share
-                for i in taken.tolist():
-                    parts.append(classes[bounds[i] : bounds[i + 1]][: max(1, room)].tobytes())
-                    room -= len(parts[-1])
-                    if room <= 0:
-                        break
-                yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], ["classes"])
-
-    texts = coded.select("taught", "bounds", "classes").mapInArrow(sample, "classes binary").toArrow()["classes"].to_pylist()
-    model = RecurrentModel()
-    if texts:
-        first = np.zeros(sum(map(len, texts)), bool)
-        first[np.cumsum([0, *map(len, texts[:-1])])] = True
-        model.fit(np.frombuffer(b"".join(texts), np.uint8), first)
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(train(coded, vocabulary.total).state)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = RecurrentModel(shared.value)
         for batch in batches:
             for ids, no_id, bounds, classes, known, base, inner in zip(*(c.to_pylist() for c in batch.columns)):
                 bounds = np.frombuffer(bounds, np.int64)
-                scores = shared.value.log10(np.frombuffer(classes, np.uint8), bounds) + np.frombuffer(inner)
+                scores = model.log10(np.frombuffer(classes, np.uint8), bounds) + np.frombuffer(inner)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.frombuffer(ids, np.int64), mask=np.frombuffer(no_id, bool)), pa.array(np.diff(bounds)),
                      pa.array(np.frombuffer(known, np.int64)), pa.array(np.frombuffer(base)), pa.array(scores)],

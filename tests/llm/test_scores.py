@@ -5,11 +5,12 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from loglens.llm.line_crf import score_quality
 from loglens.llm.perplexity import quality_by_perplexity
-from loglens.llm.recurrent_lm import score_texts
+from loglens.llm.recurrent_lm import score_texts, train
 
 FOLDER = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 
@@ -57,9 +58,26 @@ def test_text_scores(spark):
     total, types = sum(counts.values()), len(counts)
     expected = sorted((r.doc_id or -1, len(t := tokens(r.text)), sum(x in counts for x in t),
                        sum(math.log10((counts[x] + 1) / (total + types + 1)) for x in t)) for r in rows)
-    found = score_texts(docs, fit_words=60_000).collect()
+    found = score_texts(docs).collect()
     for one, two in zip(sorted((r.doc_id or -1, r.n_tokens, r.n_known, r.base_score) for r in found), expected, strict=True):
         assert one[:3] == two[:3] and abs(one[3] - two[3]) < 1e-4 * max(1, abs(two[3]))
     apart = [r for r in found if r.doc_id and r.doc_id % 5 == 0]
     assert sum(r.score for r in apart) > sum(r.base_score for r in apart)
     assert score_texts(docs.limit(0)).count() == 0
+
+
+def test_network_learns_from_every_text_to_its_end(spark):
+    texts, size = 6, 40
+    bounds = np.arange(texts + 1) * size
+    taught = np.arange(texts) != 2
+
+    def weights(block=0, text=0, change=0):
+        rows = [np.random.default_rng(i).integers(0, 50, texts * size).astype(np.uint8) for i in range(3)]
+        rows[block][bounds[text + 1] - 1] += change
+        blocks = [(bytearray(taught.tobytes()), bytearray(bounds.tobytes()), bytearray(r.tobytes())) for r in rows]
+        coded = spark.createDataFrame(blocks, "taught binary, bounds binary, classes binary").repartition(1).sortWithinPartitions("classes")
+        return train(coded, 3 * int(taught.sum()) * size).state
+
+    same = weights()
+    assert np.array_equal(weights(1, 2, 50), same)
+    assert not any(np.allclose(weights(block, text, 50), same, atol=1e-6) for block, text in ((0, 0), (1, 3), (2, 5)))
