@@ -8,7 +8,8 @@
   with few texts on the whole collection.
 
 All counts are grouped aggregations.  A language is named by its two-letter
-code, which bounds the model: at most 26 * 26 codes with 2^14 gram classes.
+code, or by three letters if it has no shorter one.  The model has 2^14 gram
+classes for each language that a text declares.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loglens.llm.language_codes import CODES, NO_LANGUAGE
 from loglens.llm.page_text import visible_text
 from loglens.llm.perplexity import BITS, grams, per_text
 from loglens.llm.words import mix, pieces
@@ -36,8 +38,15 @@ _LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0x100)]] = True
 
 
 def language_code(declared: Column) -> Column:
-    """The two-letter code that a declared language begins with, or null."""
-    return F.nullif(F.regexp_extract(F.lower(F.trim(declared)), r"^([a-z]{2})(?:[-_].*)?$", 1), F.lit(""))
+    """The code of a declared language, or null.
+
+    Tags count by their first part, of two or three letters.  Longer codes of
+    the same language and English names give its usual code.
+    """
+    written = F.lower(F.trim(declared))
+    tag = F.nullif(F.regexp_extract(written, r"^([a-z]{2,3})(?:[-_].*)?$", 1), F.lit(""))
+    known = F.create_map(*(F.lit(x) for pair in CODES.items() for x in pair))
+    return F.coalesce(F.try_element_at(known, F.coalesce(tag, written)), F.when(~tag.isin(*NO_LANGUAGE), tag))
 
 
 def _gram_classes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,7 @@
 
 import os
 
-from loglens.llm.language_id import document_languages, identify_languages, page_languages
+from loglens.llm.language_id import document_languages, identify_languages, language_code, page_languages
 
 ROWS = "id int, text string, declared string, host string, language int"
 
@@ -21,6 +21,20 @@ def test_evidence_decides_in_turn(spark):
     assert identify_languages(rows.limit(0), spark.createDataFrame(known, "text string, declared string")).count() == 0
 
 
+def test_every_way_to_declare_a_language(spark):
+    written = {"eng": "en", "English": "en", "en-GB": "en", "deu": "de", "ger_AT": "de", "GERMAN ": "de", "iw": "he", "cmn-Hans": "zh",
+               "fil-PH": "fil", "ceb": "ceb", "yue": "yue", "haw": "haw", "Norwegian Bokmål": "nb", "und": None, "??": None, "": None}
+    rows = spark.createDataFrame([*written.items()], "declared string, code string")
+    assert {r.declared: r.code for r in rows.select("declared", language_code(rows.declared).alias("code")).collect()} == written
+
+
+def test_languages_with_long_codes_are_learned(spark):
+    known = [("the and of with that this " * 20, "English"), ("the of this and " * 20, "eng"), ("ang mga sa ng ay nang " * 20, "fil")]
+    rows = spark.createDataFrame([(1, "the and of this", None, None), (2, "ang mga ng sa ay", None, None)], "id int, text string, declared string, host string")
+    found = identify_languages(rows, spark.createDataFrame(known, "text string, declared string")).collect()
+    assert {r.id: r.language for r in found} == {1: "en", 2: "fil"}
+
+
 def test_declared_languages_are_found(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     for found in (document_languages(spark, folder), page_languages(spark, folder)):
