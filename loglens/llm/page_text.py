@@ -21,11 +21,14 @@ from loglens.llm.words import pieces
 from loglens.sources.tables import read_table
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = set("head title script style template noscript iframe object svg math audio video canvas datalist select textarea".split())
+HIDDEN = set("head title script style template noscript iframe object audio video canvas datalist annotation annotation-xml".split())
+HIDDEN_IN_SVG = set("desc metadata defs symbol clippath mask pattern marker".split())
+HEAD_CONTENT = set("base basefont bgsound link meta title noscript noframes style script template".split())
+LITERAL = {"pre", "textarea"}
 SPACED_BLOCKS = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr fieldset".split())
 BLOCKS = SPACED_BLOCKS | set(
     "html body div section article aside header footer main nav address form details summary dialog hgroup search "
-    "li dt dd tr caption thead tbody tfoot figcaption legend center menu dir optgroup option".split())
+    "li dt dd tr caption thead tbody tfoot figcaption legend center menu dir optgroup option text".split())
 # An opening tag closes these elements if they are open inside the nearest of the fences.
 _ROWS, _CELLS = {"thead", "tbody", "tfoot"}, {"td", "th"}
 IMPLIED_END = {
@@ -34,9 +37,9 @@ IMPLIED_END = {
     "td": (_CELLS, {"table", "tr"}), "th": (_CELLS, {"table", "tr"}),
     "tr": ({"tr", "caption", "colgroup"}, {"table"}),
     **dict.fromkeys(_ROWS, (_ROWS | {"caption", "colgroup"}, {"table"})),
-    "option": ({"option"}, {"select", "datalist"}), "body": ({"head"}, {"html"}),
+    "option": ({"option"}, {"select", "datalist"}), "optgroup": ({"option"}, {"select", "datalist"}), "body": ({"head"}, {"html"}),
 }
-_CLOSES_P = (BLOCKS | {"hr"}) - {"html", "body", "tr", "thead", "tbody", "tfoot", "caption", "option", "optgroup"}
+_CLOSES_P = (BLOCKS | {"hr"}) - {"html", "body", "tr", "thead", "tbody", "tfoot", "caption", "option", "optgroup", "text"}
 _P_FENCES = {"button", "td", "th", "caption", "object", "li", "div", "article", "section"}
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -55,11 +58,33 @@ class Node:
         given = self.attributes
         return self.tag not in HIDDEN and "hidden" not in given and not _UNSEEN.search(given.get("style") or "")
 
+    @property
+    def shown(self) -> list[Node | str]:
+        """The children, or of a menu that shows one option only what that option holds."""
+        size = self.attributes.get("size") or ""
+        if self.tag != "select" or "multiple" in self.attributes or re.fullmatch(r"\s*0*([2-9]|[1-9]\d+)\s*", size):
+            return self.children
+        options, todo = [], self.children[::-1]
+        while todo:
+            node = todo.pop()
+            if isinstance(node, Node):
+                if node.tag == "option":
+                    options.append(node)
+                else:
+                    todo += reversed(node.children)
+        chosen = [o for o in options if "selected" in o.attributes][-1:] or [o for o in options if "disabled" not in o.attributes][:1]
+        return chosen[0].children if chosen else []
+
 
 class _Builder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [Node("", {})]
+        self.begun = False  # whether a head can no longer begin
+
+    def _leave_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self.open.pop()
 
     def _close(self, tags: set[str], fences: set[str]) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -70,11 +95,18 @@ class _Builder(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if tag == "head" and self.begun:
+            return
+        self.begun |= tag != "html"
+        if tag not in HEAD_CONTENT:
+            self._leave_head()
         if tag in _CLOSES_P:
             self._close({"p"}, _P_FENCES)
         if tag in IMPLIED_END:
             self._close(*IMPLIED_END[tag])
         node = Node(tag, dict(attributes))
+        if tag in HIDDEN_IN_SVG and any(n.tag == "svg" for n in self.open):
+            node.attributes["hidden"] = None
         self.open[-1].children.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -84,6 +116,9 @@ class _Builder(HTMLParser):
             self._close({tag}, {"table"} if tag not in {"table", "html", "body"} else set())
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.begun = True
+            self._leave_head()
         self.open[-1].children.append(data)
 
 
@@ -178,7 +213,7 @@ def render(root: Node) -> str:
                 out[-1].mark = "  " * (len(lists) - 1) + (f"{lists[-1][1]}. " if numbered else "- ")
                 if numbered:
                     lists[-1][1] += 1
-            elif tag == "pre":
+            elif tag in LITERAL:
                 literal += 1
             elif tag == "table":
                 tables.append(([], len(out)))
@@ -187,7 +222,7 @@ def render(root: Node) -> str:
             elif tag in _CELLS and tables:
                 out.append(_Lines())
             todo.append((node, True))
-            todo += [(child, False) for child in reversed(node.children)]
+            todo += [(child, False) for child in reversed(node.shown)]
             continue
         if tag in _CELLS and tables and len(out) > tables[-1][1]:
             rows = tables[-1][0]
@@ -200,7 +235,7 @@ def render(root: Node) -> str:
                 out[-1].end(True)
         elif tag in {"ul", "ol", "menu"}:
             lists.pop()
-        elif tag == "pre":
+        elif tag in LITERAL:
             literal -= 1
         if tag == "li":
             out[-1].mark = ""

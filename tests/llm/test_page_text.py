@@ -15,6 +15,14 @@ from loglens.llm.page_text import page_texts, parse, render
     ("<p hidden>no</p><p style='display: none'>no</p><script>var a='<p>'</script>yes&amp;&copy;", "yes&©"),
     ("<pre>a  b\n  c</pre>d", "a  b\n  c\n\nd"),
     ("<table><tr><td>a<table><tr><td>x<td>y</table><td>b</table>", "a     b\n\nx  y"),
+    ("<html><head><title>t</title><p>Hello", "Hello"), ("<head><meta charset=utf-8>\n Hello <b>you</b>", "Hello you"),
+    ("<head><style>p {}</style></head><p>a<head>b", "ab"), ("<html><head><script>1</script><body>c", "c"),
+    ("so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds", "so x=2 holds"),
+    ("<svg><title>no</title><defs><text>no</text></defs><text>north</text><text>south</text></svg>", "north\nsouth"),
+    ("<p>Note: <textarea>one\n  two</textarea>", "Note: one\n  two"),
+    ("Size <select><option>S<option selected>M<option>L</select> left", "Size M left"),
+    ("<select><option disabled>Pick<optgroup label=g><option>S<option>M</select>", "S"),
+    ("<select multiple><option>S<option>M</select>", "S\nM"),
     ("", ""), ("plain < text", "plain < text"), ("</p></td></table><td>cell", "cell"), ("<div>" * 5000 + "deep", "deep"),
 ])
 def test_rules(html, text):
