@@ -206,10 +206,9 @@ def _runs(length: int):
             data, offsets = text_bytes(piece.column("text"))
             text, start, size, anchor, again = anchored_runs(data, offsets, length)
             number = np.arange(len(text)) - np.searchsorted(text, text)
-            bits = hash_segments(data, start, size) >> _U(25) << _U(25)
-            tag = bits.view(np.int64) | again.astype(np.int64) << 24 | number
-            yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(piece.column("row").to_numpy()[text]), pa.array(tag)],
-                                             ["anchor", "row", "tag"])
+            bits = hash_segments(data, start, size).view(np.int64)
+            columns = anchor.view(np.int64), piece.column("row").to_numpy()[text], bits, number * 2 + again
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "row", "print", "tag"])
 
     return run
 
@@ -290,9 +289,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
         docs = docs.withColumn("row", F.col("doc_id"))
     else:
         docs = with_positions(docs, ["doc_id"], "row")
-    found = docs.select("row", "text").mapInArrow(_runs(length), "anchor bigint, row bigint, tag bigint")
+    found = docs.select("row", "text").mapInArrow(_runs(length), "anchor bigint, row bigint, print bigint, tag bigint")
     anchor, copies = Window.partitionBy("anchor"), Window.partitionBy("anchor", "print").orderBy("row", "run")
-    found = found.select("anchor", "row", F.expr("tag >> 25").alias("print"), F.expr("tag & 16777215").alias("run"), F.expr("tag & 16777216 <> 0").alias("again"))
+    found = found.select("anchor", "row", "print", F.expr("tag >> 1").alias("run"), F.expr("tag & 1 = 1").alias("again"))
     found = found.withColumn("later", F.row_number().over(copies) > 1).withColumn("kinds", F.count_if(~F.col("later")).over(anchor))
     code = F.col("run") * 2 + F.col("later").cast("bigint")
     listed = found.where("later or again or kinds > 1").groupBy("row").agg(F.collect_list(code).alias("runs"))

@@ -63,3 +63,8 @@ def test_suffix_order():
     key = [data[s : s + 60].tobytes() for s in order]
     assert key == sorted(key) and sorted(order) == sorted(starts)
     assert same.tolist() == [False] + [a == b for a, b in zip(key[:-1], key[1:])]
+
+
+def test_runs_whose_hashes_share_39_bits_are_different(spark):
+    text = "This licence covers the program, its parts and all papers that come with it, for every user "
+    _check(spark, [(i, f"{text}{number:08d}") for i, number in enumerate((54206, 1510595, 320206, 655618))], 100)
