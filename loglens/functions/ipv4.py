@@ -48,3 +48,8 @@ def ip_number(ip: Column | str) -> Column:
     """Big-endian unsigned 32-bit number of the address, as bigint."""
     return F.aggregate(octets(ip), F.lit(0).cast("bigint"), lambda acc, v: acc * 256 + v)
 
+
+def dotted(number: Column | str) -> Column:
+    """An address number as four decimal octets joined by dots."""
+    n = _c(number)
+    return F.concat_ws(".", *[F.shiftright(n, bits).bitwiseAND(255).cast("string") for bits in (24, 16, 8, 0)])

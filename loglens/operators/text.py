@@ -8,7 +8,7 @@ range-partitioned order rather than a single-task window.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.text import (
@@ -20,6 +20,7 @@ from loglens.functions.text import (
     word_tokens,
 )
 from loglens.operators.ordering import with_positions
+from loglens.session import new_work_dir
 
 
 def count_tokens(lines: DataFrame, tokens: Column, word: str = "word") -> DataFrame:
@@ -108,3 +109,37 @@ def observe_proper_noun_total(counts: DataFrame) -> tuple[DataFrame, Observation
         F.count(F.lit(1)).alias("distinct_words"),
     )
     return observed, obs
+
+
+def article_keywords(articles: DataFrame, k: int = 10, min_len: int = 3, partitions: int | None = None) -> DataFrame:
+    """The k words of each article with the highest occurrences * ln(n / articles that hold the word).
+
+    Lower-cased Unicode words of at least ``min_len`` code points.  Words of every
+    article score 0 and are left out.  The (article, word) counts are written once
+    and read for both the corpus frequencies and the scores.  A word with more than
+    one task's share of those rows is split over several salts when the two
+    are joined; there are fewer such words than tasks, so their list is broadcast.
+    """
+    spark = articles.sparkSession
+    words = F.filter(word_tokens(F.lower(F.col("text"))), lambda w: F.length(w) >= min_len)
+    # The empty word stands once in every article, so its frequency is the number of articles.
+    terms = articles.select("line_id", "article_id", F.explode(F.concat(F.array(F.lit("")), words)).alias("word"))
+    stored = new_work_dir(spark, "article_terms")
+    terms.groupBy("line_id", "article_id", "word").agg(F.count(F.lit(1)).alias("occurrences")).write.parquet(stored)
+    terms = spark.read.parquet(stored)
+
+    frequency = terms.groupBy("word").agg(F.count(F.lit(1)).alias("articles"))
+    tasks = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = max(terms.count() // tasks, 1)
+    common = frequency.where(F.col("articles") > share).select("word", F.ceil(F.col("articles") / share).cast("int").alias("salts"))
+    common = F.broadcast(common)
+    salt = F.pmod(F.xxhash64("line_id"), F.coalesce("salts", F.lit(1))).cast("int")
+    salts = F.sequence(F.lit(0), F.coalesce("salts", F.lit(1)) - 1)
+    salted = terms.where("word <> ''").join(common, "word", "left").withColumn("salt", salt).drop("salts")
+    copies = frequency.join(common, "word", "left").select("word", "articles", F.explode(salts).alias("salt"))
+    total = frequency.where("word = ''").select(F.col("articles").alias("n"))
+    scored = salted.join(copies, ["word", "salt"]).crossJoin(F.broadcast(total))
+    score = F.round(F.col("occurrences") * F.ln(F.col("n") / F.col("articles")), 9)
+    best = Window.partitionBy("line_id", "article_id").orderBy(F.desc("score"), "word")
+    scored = scored.withColumn("score", score).where("score > 0").withColumn("rank", F.row_number().over(best))
+    return scored.where(F.col("rank") <= k).select("line_id", "article_id", "word", "occurrences", "articles", "score", "rank")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import graph as G
+from loglens.operators.influence import page_rank
 from loglens.plans import common as C
+from loglens.sources.tables import read_delimited
 
 
 def bfs_levels(spark: SparkSession, folder: str, source: int = 12, max_depth: int | None = None) -> DataFrame:
@@ -16,6 +18,16 @@ def shortest_path(spark: SparkSession, folder: str, source: int = 12, target: in
     return G.shortest_path(G.follower_edges(C.lines(spark, folder, "follower_edges")), source, target)
 
 
+def user_influence(spark: SparkSession, folder: str, damping: float = 0.85) -> DataFrame:
+    """PageRank of every user; following a user passes influence on."""
+    return page_rank(G.follower_edges(C.lines(spark, folder, "follower_edges")), damping)
+
+
+def import_follower_edges(spark: SparkSession, path: str) -> DataFrame:
+    """Edges from headerless text files of user_id<TAB>follower_id; an empty field is null."""
+    return read_delimited(spark, path, "user_id bigint, follower_id bigint")
+
+
 # Depth-bounded breadth-first levels, for graphs whose depth stays below 64.
 BFS_LEVELS_SQL = """
 WITH RECURSIVE e AS (

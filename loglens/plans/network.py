@@ -110,6 +110,33 @@ FROM logs l JOIN n ON l.ip = n.ip WHERE n.network IS NOT NULL GROUP BY n.network
 """
 
 
+def requests_by_containing_network(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per narrowest known network around the logged address."""
+    return N.requests_by_containing_network(C.logs(spark, folder), C.subnets(spark, folder))
+
+
+REQUESTS_BY_CONTAINING_NETWORK_SQL = f"""
+WITH logs AS ({LOGS_SQL}), s AS ({SUBNETS_SQL}),
+l AS (SELECT {_o('ip')} AS a, count(*) AS n FROM logs GROUP BY ip),
+i AS (SELECT (a[1]::BIGINT << 24) + (a[2] << 16) + (a[3] << 8) + a[4] AS address, CAST(sum(n) AS BIGINT) AS n
+      FROM l WHERE a IS NOT NULL GROUP BY address),
+o AS (SELECT {_o('ip')} AS a, {_o('mask')} AS m FROM s),
+k AS (SELECT DISTINCT (a[1]::BIGINT << 24) + (a[2] << 16) + (a[3] << 8) + a[4] AS whole,
+             (m[1]::BIGINT << 24) + (m[2] << 16) + (m[3] << 8) + m[4] AS mask
+      FROM o WHERE a IS NOT NULL AND m IS NOT NULL),
+p AS (SELECT DISTINCT whole & mask AS network, mask FROM k),
+b AS (SELECT i.address, n, network, mask,
+             row_number() OVER (PARTITION BY i.address ORDER BY bit_count(mask) DESC, mask DESC) AS r
+      FROM i LEFT JOIN p ON (i.address & p.mask) = p.network)
+SELECT CASE WHEN network IS NOT NULL
+         THEN concat_ws('.', network >> 24, (network >> 16) & 255, (network >> 8) & 255, network & 255) END AS network,
+       CASE WHEN mask IS NOT NULL
+         THEN concat_ws('.', mask >> 24, (mask >> 16) & 255, (mask >> 8) & 255, mask & 255) END AS mask,
+       CAST(sum(n) AS BIGINT) AS requests, count(*) AS addresses
+FROM b WHERE r = 1 GROUP BY b.network, b.mask
+"""
+
+
 def repeat_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Each address twice, then a separator row, via a SQL table function."""
     return X.apply_table_function(spark, C.subnets(spark, folder), "repeat_address", "line_id", "ip")

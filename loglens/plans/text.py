@@ -110,3 +110,22 @@ PROPER_NOUN_TOTAL_SQL = f"""
 WITH p AS ({PROPER_NOUNS_SQL})
 SELECT CAST(coalesce(sum(count), 0) AS BIGINT) AS total, count(*) AS distinct_words FROM p
 """
+
+
+def article_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The words that best characterise each article."""
+    return T.article_keywords(C.articles(spark, folder), k)
+
+
+ARTICLE_KEYWORDS_SQL = f"""
+WITH a AS (
+  SELECT line_id, substr(s, 1, instr(s, chr(9)) - 1) AS article_id, lower(substr(s, instr(s, chr(9)) + 1)) AS text
+  FROM (SELECT line_id, {_STRIP} AS s FROM article_lines) WHERE instr(s, chr(9)) > 0),
+t AS (SELECT line_id, article_id, unnest(regexp_extract_all(text, '[\\p{{L}}\\p{{Nd}}_]+')) AS word FROM a),
+o AS (SELECT line_id, article_id, word, count(*) AS occurrences FROM t WHERE length(word) >= 3 GROUP BY ALL),
+f AS (SELECT word, count(*) AS articles FROM o GROUP BY word),
+r AS (SELECT line_id, article_id, word, occurrences, articles,
+             round(occurrences * ln((SELECT count(*) FROM a) / articles), 9) AS score FROM o JOIN f USING (word))
+SELECT *, CAST(row_number() OVER (PARTITION BY line_id ORDER BY score DESC, word) AS INTEGER) AS rank
+FROM r WHERE score > 0 QUALIFY rank <= 10
+"""

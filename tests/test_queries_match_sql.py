@@ -5,7 +5,7 @@ import pytest
 
 from conftest import ODD, SF
 from helpers import assert_same
-from loglens.plans import forum, graph, ingest, keyed, network, text, topics, weblogs
+from loglens.plans import forum, graph, ingest, keyed, network, text, topics, visits, weblogs
 
 CASES = [
     ("status_by_sex", weblogs.status_by_sex, weblogs.STATUS_BY_SEX_SQL),
@@ -45,6 +45,12 @@ CASES = [
     ("mask_summary", network.mask_summary, network.MASK_SUMMARY_SQL),
     ("mean_group_size", network.mean_group_size, network.MEAN_GROUP_SIZE_SQL),
     ("subnet_traffic", network.subnet_traffic, network.SUBNET_TRAFFIC_SQL),
+    ("requests_by_containing_network", network.requests_by_containing_network, network.REQUESTS_BY_CONTAINING_NETWORK_SQL),
+    ("visitor_sessions", visits.visitor_sessions, visits.VISITOR_SESSIONS_SQL),
+    ("peak_visits", visits.peak_visits, visits.PEAK_VISITS_SQL),
+    ("visitor_retention", visits.visitor_retention, visits.VISITOR_RETENTION_SQL),
+    ("visitor_profiles", visits.visitor_profiles, visits.VISITOR_PROFILES_SQL),
+    ("article_keywords", text.article_keywords, text.ARTICLE_KEYWORDS_SQL),
     ("repeat_addresses", network.repeat_addresses, network.REPEAT_ADDRESSES_SQL),
     ("explode_octets", network.explode_octets, network.EXPLODE_OCTETS_SQL),
     ("sql_registered_functions", network.sql_registered_functions, network.SQL_REGISTERED_FUNCTIONS_SQL),
