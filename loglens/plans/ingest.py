@@ -8,6 +8,8 @@ returns the written table read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from loglens.plans import common as C
 from loglens.plans.sql_parts import ACCESS_SQL, LOGS_SQL, REGIONS_SQL, SUBNETS_SQL, USERS_SQL
 from loglens.sources import ingest as I
 from loglens.sources import sinks
-from loglens.session import new_work_dir
+from loglens.session import folder_names, new_work_dir
+
+log = logging.getLogger(__name__)
 
 # Raw source -> (typed table name, partition columns, DDL of the typed table).
 TABLES = {
@@ -33,14 +37,10 @@ TABLES = {
 
 
 def ingest_source(spark: SparkSession, folder: str, source: str, output: str,
-                  observation: Observation | None = None,
-                  partition_by: tuple[str, ...] | None = None) -> DataFrame:
-    """Parse, write and read back one raw source (laid out by its partition
-    columns unless ``partition_by`` says otherwise)."""
+                  observation: Observation | None = None) -> DataFrame:
+    """Parse, write and read back one raw source, laid out by its partition columns."""
     parse, columns = I.SOURCES[source]
-    if partition_by is None:
-        partition_by = TABLES[source][1]
-    I.write_ingest(parse(C.lines(spark, folder, source)), output, columns, partition_by, observation)
+    I.write_ingest(parse(C.lines(spark, folder, source)), output, columns, TABLES[source][1], observation)
     return I.read_ingested(spark, output, columns)
 
 
@@ -50,8 +50,17 @@ def _ingest(spark: SparkSession, folder: str, source: str, output: str | None) -
 
 def ingest_user_logs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Parse the user request log into the logs table, laid out by day; lines
-    that do not fit go to the quarantine."""
-    return _ingest(spark, folder, "user_log_lines", output)
+    that do not fit go to the quarantine.  The days in the table are logged."""
+    output = output or new_work_dir(spark, "logs")
+    table = _ingest(spark, folder, "user_log_lines", output)
+    log.info("%s holds the days %s", output, ", ".join(written_days(spark, output)))
+    return table
+
+
+def written_days(spark: SparkSession, output: str) -> list[str]:
+    """The day partitions in the logs table at ``output``, from its folder names alone."""
+    names = folder_names(spark, f"{output}/kind=parsed")
+    return [name.removeprefix("day=") for name in names if name.startswith("day=")]
 
 
 def ingest_visitors(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -149,20 +158,15 @@ REGISTERED_COLUMNS = {
 }
 
 
-# Partition columns of the registered tables: only the log is laid out by day.
-REGISTERED_PARTITIONS = {"logs": ("day",)}
-
-
 def register_log_tables(spark: SparkSession, folder: str, output: str | None = None,
                         database: str = "weblogs") -> DataFrame:
     """Ingest the six sources and register them as ``database.<table>`` over
     the written files; one row per table with its columns and row count."""
     root = output or new_work_dir(spark, "registered")
     rows = []
-    for source, (table, _, ddl) in TABLES.items():
+    for source, (table, parts, ddl) in TABLES.items():
         path = f"{root}/{table}"
-        parts = REGISTERED_PARTITIONS.get(table, ())
-        ingest_source(spark, folder, source, path, partition_by=parts)
+        ingest_source(spark, folder, source, path)
         sinks.register_table(spark, database, table, ddl, f"{path}/kind=parsed", list(parts) or None)
         cols = REGISTERED_COLUMNS[table]
         registered = spark.table(f"{database}.{table}").select(*cols)
@@ -220,7 +224,7 @@ SELECT 'logs' AS table_name, 'line_id,ip,day,request,size,response_code,info' AS
        (SELECT count(*) FROM ({LOGS_SQL})) AS row_count
 UNION ALL SELECT 'users', 'line_id,ip,browser,sex,age', '', (SELECT count(*) FROM ({USERS_SQL}))
 UNION ALL SELECT 'regions', 'line_id,ip,region', '', (SELECT count(*) FROM ({REGIONS_SQL}))
-UNION ALL SELECT 'subnets', 'line_id,ip,mask', '', (SELECT count(*) FROM ({SUBNETS_SQL}))
+UNION ALL SELECT 'subnets', 'line_id,ip,mask', 'mask', (SELECT count(*) FROM ({SUBNETS_SQL}))
 UNION ALL SELECT 'access', 'line_id,ip,timestamp,request_type,request_url,status,bytes,referer,user_agent,hour', '',
                  (SELECT count(*) FROM ({ACCESS_SQL}))
 UNION ALL SELECT 'articles', 'line_id,batch_file,article_id,text', '', (SELECT count(*) FROM ({INGEST_ARTICLES_SQL}))

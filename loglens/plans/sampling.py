@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loglens.operators import sampling as S
 from loglens.operators.weblogs import status_by_sex
 from loglens.plans import common as C
-from loglens.session import new_work_dir
+from loglens.session import checkpoint_root, new_work_dir
 
 DEFAULT_SEED = 42
 
@@ -31,11 +30,12 @@ def shuffle_ids(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> D
 
 
 def random_groups(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, output: str | None = None) -> DataFrame:
-    """Random groups of 1-5 ids, written one group per line into a folder per
-    size; returns the written groups.  Sizes count ids, which may hold commas."""
-    groups = S.random_groups(S.id_entries(C.lines(spark, folder, "id_lines")), seed)
-    out = output or new_work_dir(spark, "random_groups")
-    groups.write.mode("errorifexists").partitionBy("size").text(out)
-    back = spark.read.text(out)
-    size = F.col("size") if "size" in back.columns else F.lit(None)  # no ids, no folders
-    return back.select(F.col("value").alias("ids"), size.cast("int").alias("size"))
+    """Random groups of 1-5 ids, written one group per line into text files.
+
+    Returns the groups from a stored table, as ids may hold commas and line
+    breaks that the lines can't tell from their own.
+    """
+    checkpoint_root(spark)
+    groups = S.random_groups(S.id_entries(C.lines(spark, folder, "id_lines")), seed).checkpoint()
+    groups.select("ids").write.mode("errorifexists").text(output or new_work_dir(spark, "random_groups"))
+    return groups.select("ids", "size")

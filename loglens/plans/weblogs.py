@@ -244,8 +244,8 @@ def restamp_day(spark: SparkSession, folder: str, old_day: int = 20260315, new_d
     """Ingest the log by day, register it, and move one day's partition to
     another day (by default the run date when ``new_day`` is None).
 
-    Only the affected partition changes: a catalog rename when the target
-    day is new, otherwise an append of that one partition.
+    Only the affected partitions change: a catalog rename when the target
+    day is new, otherwise a new folder for that day.
     """
     from loglens.plans.ingest import TABLES, ingest_user_logs
     from loglens.session import new_work_dir

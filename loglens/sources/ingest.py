@@ -264,8 +264,13 @@ def write_ingest(
     data = [c for c in columns if c not in partition_by]
     file = next((F.col(c) for c in raw if c != "value"), F.lit(None).cast("string"))
     out = df
+    if partition_by:
+        # Rows of a partition value come together in files of an even size; adaptive
+        # execution splits a value with many rows and merges those with few.
+        out = df.withColumn("value", F.when(~F.col("fits"), F.col("value"))).select(
+            "fits", *dict.fromkeys([*columns, *raw])).hint("rebalance", "fits", *partition_by)
     if observation is not None:
-        out = out.observe(observation, *counter_columns(df))
+        out = out.observe(observation, *counter_columns(out))
     out = out.select(
         F.when(F.col("fits"), F.lit("parsed")).otherwise(F.concat_ws(" ", F.lit("rejected"), file)).alias("kind"),
         *[F.col(c) for c in data],
@@ -280,12 +285,22 @@ def write_ingest(
     )
 
 
+# Types of the typed tables' columns; all others are text.
+COLUMN_TYPES = {"line_id": "bigint", "day": "int", "size": "int", "response_code": "int", "age": "int",
+                "bytes": "bigint", "hour": "bigint"}
+
+
 def read_ingested(spark, path: str, columns: list[str]) -> DataFrame:
-    """The parsed table written by ``write_ingest``, in its column order."""
+    """The parsed table written by ``write_ingest``, in its column order.
+
+    The columns' types are declared, so a partition value such as the mask 024
+    is read as it was written.
+    """
+    schema = ", ".join(f"`{c}` {COLUMN_TYPES.get(c, 'string')}" for c in columns)
     parsed = f"{path}/kind=parsed"
     if not path_exists(spark, parsed):  # no line fitted
-        return spark.read.parquet(path).where("kind = 'parsed'").select(*columns)
-    return spark.read.option("basePath", parsed).parquet(parsed).select(*columns)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", parsed).parquet(parsed).select(*columns)
 
 
 def read_quarantine(spark, path: str) -> DataFrame:

@@ -3,6 +3,9 @@ and a storage inventory of written files."""
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,26 +106,38 @@ def dataset_inventory(spark: SparkSession, root: str, block_size: int = 13421772
     )
 
 
+def _location(spark: SparkSession, table: str, partition: str = "") -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table} {partition}").collect()
+    return next(r["data_type"] or r["col_name"] for r in rows if r["col_name"] == "Location")
+
+
 def restamp_partition(spark: SparkSession, table: str, column: str, old, new) -> None:
     """Move the rows of partition ``column=old`` of a catalog table to ``new``.
 
     When ``new`` is not a partition yet this is a catalog rename: no data
-    file is read or written.  Otherwise the old partition's rows are
-    appended to the new one and the old partition is dropped from the
-    catalog (its files stay where they are; the table is external).  Equal
-    values leave the table as it is.
+    file is read or written.  Otherwise the rows of both are written to a new
+    folder, the catalog switches ``new`` to it in one step, and ``old`` is
+    dropped from the catalog.  The folder's name tells which files of ``old`` it
+    took in, so after a failure at any step the move can simply run again.
+    Files stay where they are; the table is external.  Equal values leave
+    the table as it is.
     """
     if str(old) == str(new):
         return
     existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     if f"{column}={old}" not in existing:
         return
+    before, after = f"PARTITION ({column}={old})", f"PARTITION ({column}={new})"
     if f"{column}={new}" not in existing:
-        spark.sql(f"ALTER TABLE {table} PARTITION ({column}={old}) RENAME TO PARTITION ({column}={new})")
+        spark.sql(f"ALTER TABLE {table} {before} RENAME TO {after}")
         return
-    cols = [c for c in spark.table(table).columns if c != column]
-    spark.sql(
-        f"INSERT INTO {table} PARTITION ({column}={new}) "
-        f"SELECT {', '.join(cols)} FROM {table} WHERE {column} = {old}"
-    )
-    spark.sql(f"ALTER TABLE {table} DROP PARTITION ({column}={old})")
+    spark.catalog.refreshTable(table)
+    rows = spark.table(table)
+    files = sorted(rows.where(F.col(column) == old).inputFiles())
+    taken = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+    if f"-with-{taken}-" not in _location(spark, table, after):
+        target = f"{_location(spark, table).rstrip('/')}-moved/{new}-with-{taken}-{uuid.uuid4().hex[:8]}"
+        rows.where(F.col(column).isin(old, new)).drop(column).write.parquet(target)
+        spark.sql(f"ALTER TABLE {table} {after} SET LOCATION '{target}'")
+    spark.sql(f"ALTER TABLE {table} DROP {before}")
+    spark.catalog.refreshTable(table)

@@ -133,6 +133,24 @@ def test_write_ingest_keeps_other_days_and_quarantines(spark, tmp_path):
     assert sorted(tuple(r) for r in q) == [(1, "day2", ""), (2, "day1", "broken line"), (2, "day2", "other broken line")]
 
 
+def test_masks_are_read_as_written_and_days_are_listed(spark, tmp_path):
+    from loglens.plans import ingest, sampling
+
+    # Made-up lines: masks that look like numbers, and ids with a carriage return.
+    rows = [(i, f"10.0.0.{i}\t{mask}") for i, mask in enumerate(["024", "24", "16", "255.255.255.0"])]
+    spark.createDataFrame(rows, "line_id bigint, value string").write.parquet(str(tmp_path / "subnet_lines.parquet"))
+    table = ingest.ingest_subnets(spark, str(tmp_path), str(tmp_path / "subnets"))
+    assert sorted(r["mask"] for r in table.collect()) == ["024", "16", "24", "255.255.255.0"]
+    lines = _lines(spark, [f"10.0.0.1\t\t\t2026030{d}000000\t/a\t1\t200\tAgent x" for d in (1, 2)])
+    lines.write.parquet(str(tmp_path / "user_log_lines.parquet"))
+    ingest.ingest_user_logs(spark, str(tmp_path), str(tmp_path / "logs"))
+    assert ingest.written_days(spark, str(tmp_path / "logs")) == ["20260301", "20260302"]
+    ids = [(i, f"a\rb{i}") for i in range(6)]
+    spark.createDataFrame(ids, "line_id bigint, value string").write.parquet(str(tmp_path / "id_lines.parquet"))
+    groups = sampling.random_groups(spark, str(tmp_path)).collect()
+    assert sorted(x for g in groups for x in g["ids"].split(",")) == [v for _, v in ids]
+
+
 def test_access_lines_fit_with_and_without_a_nul(spark):
     # Made-up lines: the same ones with a NUL in the ignored tail, and a line break inside the agent.
     good = '10.1.2.3 - - [12/Mar/2026:17:17:34 +0300] "GET / HTTP/1.1" 200 10 "-" "A"'

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import SF
@@ -58,6 +59,29 @@ def test_restamp_into_existing_day_moves_rows(spark):
     assert sum(after.values()) == sum(before.values())
 
 
+@pytest.mark.parametrize("step", ["SET LOCATION", "DROP PARTITION"])
+def test_an_interrupted_restamp_can_run_again(spark, monkeypatch, step):
+    path, table = new_work_dir(spark, "logs_restamp_again"), "restamp_test.again"
+    ingest.ingest_user_logs(spark, SF, path)
+    sinks.register_table(spark, "restamp_test", "again", ingest.TABLES["user_log_lines"][2], f"{path}/kind=parsed", ["day"])
+    before = sorted(r[0] for r in spark.table(table).select("line_id").collect())
+    run = type(spark).sql
+
+    def fail_once(self, text, *args, **kwargs):
+        if step in text:
+            monkeypatch.setattr(type(spark), "sql", run)
+            raise ConnectionError("lost")
+        return run(self, text, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", fail_once)
+    with pytest.raises(ConnectionError):
+        sinks.restamp_partition(spark, table, "day", 20260310, 20260311)
+    sinks.restamp_partition(spark, table, "day", 20260310, 20260311)
+    sinks.restamp_partition(spark, table, "day", 20260310, 20260311)
+    assert sorted(r[0] for r in spark.table(table).select("line_id").collect()) == before
+    assert spark.table(table).where("day = 20260310").isEmpty()
+
+
 def test_day_range_reads_only_its_partitions(spark):
     path = new_work_dir(spark, "logs_range_test")
     table = ingest.ingest_user_logs(spark, SF, path)
