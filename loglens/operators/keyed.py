@@ -5,13 +5,14 @@ The resolved table is stored as Parquet laid out by the partition key
 prunes to one tag's folder and skips row groups by ``user_id`` statistics.
 Resolution uses ``max_by`` over a struct, which Spark combines inside each
 task before the shuffle: a key written a million times costs one row per task.
-New versions are written to new folders and published by moving the catalog
-table's location, so a reader never sees a half-written table and the table
-being read is never overwritten.
+A table that takes in batches keeps versions: a merge writes only the tags in its
+batch, and readers move to the new list of folders once it is complete.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -24,6 +25,7 @@ from pyspark.sql.types import (
 )
 
 from loglens.operators.ordering import with_positions
+from loglens.session import folder_names, path_exists
 
 VIDEO_KEY = ["tag", "user_id"]
 VIDEO_COLUMNS = ["tag", "user_id", "added_year", "video_id", "added_date", "description", "title", "write_seq"]
@@ -66,23 +68,20 @@ def validate_videos(df: DataFrame) -> DataFrame:
     return df.select(*VIDEO_COLUMNS)
 
 
-def write_keyed(df: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write a resolved table laid out by tag, sorted by user_id in each file.
-
-    Rows are range-partitioned on (tag, user_id), so a tag holding a third of
-    all keys is split over many tasks and files.  Null key columns are
-    rejected: such a row fails the job before it is written.
-    """
+def _in_key_order(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Rows range-partitioned and sorted by (tag, user_id), so a tag holding a
+    third of all keys is split over many tasks and files.  A row with a null
+    key column fails the job before it is written."""
     missing = F.col("tag").isNull() | F.col("user_id").isNull()
     checked = df.withColumn("tag", F.when(missing, F.raise_error(F.lit("a row has a null key column"))).otherwise(F.col("tag")))
     ranged = (checked.repartitionByRange(partitions, "tag", "user_id") if partitions
               else checked.repartitionByRange("tag", "user_id"))
-    (
-        ranged.sortWithinPartitions("tag", "user_id")
-        .write.mode("errorifexists")
-        .partitionBy("tag")
-        .parquet(path)
-    )
+    return ranged.sortWithinPartitions("tag", "user_id")
+
+
+def write_keyed(df: DataFrame, path: str, partitions: int | None = None) -> None:
+    """Write a resolved table laid out by tag, sorted by user_id in each file."""
+    _in_key_order(df, partitions).write.mode("errorifexists").partitionBy("tag").parquet(path)
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
@@ -90,13 +89,57 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(VIDEO_SCHEMA).parquet(path).select(*VIDEO_COLUMNS).fillna("", ["tag"])
 
 
-def publish(spark: SparkSession, table: str, path: str) -> None:
-    """Point the catalog name ``table`` at a completed version folder.
+# A versioned table lies in two folders.  ``data/version=<name>/place=tag:<tag>``
+# holds the rows that a merge wrote, and ``versions/<name>`` lists where each
+# tag's rows are as of that merge.  The prefix keeps tags such as 007 text.
+_DATA_SCHEMA = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in VIDEO_SCHEMA.fields] + ["version string", "place string"])
+
+
+def newest_version(spark: SparkSession, root: str) -> str | None:
+    """Name of the last completed merge into the table at ``root``."""
+    names = folder_names(spark, f"{root}/versions")
+    done = [name for name in names if path_exists(spark, f"{root}/versions/{name}/_SUCCESS")]
+    return done[-1] if done else None
+
+
+def read_version(spark: SparkSession, root: str, version: str, tags: DataFrame | None = None) -> DataFrame:
+    """The table as of ``version``; with ``tags`` (place) only the rows of those."""
+    places = spark.read.parquet(f"{root}/versions/{version}")
+    if tags is not None:
+        places = places.join(tags, "place", "left_semi")
+    rows = spark.read.schema(_DATA_SCHEMA).parquet(f"{root}/data")
+    return rows.join(places, ["version", "place"]).select(*VIDEO_COLUMNS)
+
+
+def merge_into(spark: SparkSession, root: str, writes: DataFrame, view: str | None = None) -> str:
+    """Merge writes into the versioned table at ``root`` and return the new version's name.
 
-    The name is a view over the folder; replacing the view is one catalog
-    update, so readers switch from the old version to the new one at once.
+    Only tags with new writes are read and written; the new version takes all
+    others from where they are.  ``view`` is a catalog name that readers use.
+    It moves to the new version in one step once that is complete.  Merging
+    the same writes again gives the same rows.  One merge runs at a time.
     """
-    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.`{path}`")
+    before = newest_version(spark, root)
+    number = int(before.split("-")[0][1:]) + 1 if before else 1
+    version = f"v{number:08}-{uuid.uuid4().hex[:8]}"
+    place = F.concat(F.lit("tag:"), F.col("tag")).alias("place")
+    touched = writes.select(place).distinct()
+    rows = writes.select(*VIDEO_COLUMNS)
+    if before:
+        rows = read_version(spark, root, before, touched).unionByName(rows)
+    merged = _in_key_order(validate_videos(upsert_latest(rows)))
+    merged.select("*", place).write.partitionBy("place").parquet(f"{root}/data/version={version}")
+    written = spark.read.schema("place string").parquet(f"{root}/data/version={version}").distinct()
+    places = written.withColumn("version", F.lit(version))
+    if before:
+        kept = spark.read.parquet(f"{root}/versions/{before}").join(written, "place", "left_anti")
+        places = places.unionByName(kept)
+    places.write.parquet(f"{root}/versions/{version}")
+    if view and not read_version(spark, root, version).isEmpty():
+        columns = ", ".join(f"d.{c}" for c in VIDEO_COLUMNS)
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.`{root}/data` d "
+                  f"JOIN parquet.`{root}/versions/{version}` v ON d.version = v.version AND d.place = v.place")
+    return version
 
 
 def key_range_rows(table: DataFrame, tag: str, start: int, end: int) -> DataFrame:

@@ -34,8 +34,8 @@ WHERE r = 1
 
 def merge_video_writes(spark: SparkSession, folder: str, output: str | None = None,
                        split_seq: int | None = None, table: str = "videos_current") -> DataFrame:
-    """Resolve the writes before ``split_seq`` as the current table, then
-    merge the later writes into a new version and publish it.
+    """Store the writes before ``split_seq`` as a versioned table, then merge
+    the later ones into it and move the view ``table`` to the result.
 
     ``split_seq`` defaults to the median write_seq, estimated in bounded
     memory (any split gives the same merged table).
@@ -44,13 +44,8 @@ def merge_video_writes(spark: SparkSession, folder: str, output: str | None = No
     if split_seq is None:
         split_seq = int(writes.agg(F.percentile_approx("write_seq", 0.5, 10000)).first()[0])
     root = output or new_work_dir(spark, "videos_versions")
-    current = resolve_to(spark, writes.where(F.col("write_seq") < split_seq), f"{root}/v1")
-    if not current.isEmpty():
-        K.publish(spark, table, f"{root}/v1")
-    new = writes.where(F.col("write_seq") >= split_seq)
-    K.write_keyed(K.validate_videos(K.merge_writes(current, new)), f"{root}/v2")
-    K.publish(spark, table, f"{root}/v2")
-    return K.read_keyed(spark, f"{root}/v2")
+    K.merge_into(spark, root, writes.where(F.col("write_seq") < split_seq), table)
+    return K.read_version(spark, root, K.merge_into(spark, root, writes.where(F.col("write_seq") >= split_seq), table))
 
 
 MERGE_VIDEO_WRITES_SQL = UPSERT_LATEST_SQL

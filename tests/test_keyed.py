@@ -89,3 +89,26 @@ def test_range_scan_reads_a_stored_table_without_the_log(spark, tmp_path):
     first = keyed.key_range_scan(spark, SF, stored=stored).collect()
     again = keyed.key_range_scan(spark, str(tmp_path / "no-log"), stored=stored).collect()
     assert first and sorted(first) == sorted(again)
+
+
+def test_a_merge_writes_only_the_tags_of_its_batch(spark, tmp_path):
+    root = str(tmp_path / "videos")
+
+    def writes(*rows):
+        blank = {c: None for c in K.VIDEO_COLUMNS}
+        return spark.createDataFrame([blank | dict(zip(("tag", "user_id", "write_seq"), r)) for r in rows], K.VIDEO_SCHEMA)
+
+    def seen(rows):
+        return sorted((r["tag"], r["user_id"], r["write_seq"]) for r in rows.collect())
+
+    first = K.merge_into(spark, root, writes(("007", 1, 1), ("7", 1, 2), ("", 1, 3), ("a/b", 2, 4)), "videos_seen")
+    later = writes(("007", 1, 6), ("007", 2, 7), ("007", 1, 5))
+    second = K.merge_into(spark, root, later, "videos_seen")
+    expected = [("", 1, 3), ("007", 1, 6), ("007", 2, 7), ("7", 1, 2), ("a/b", 2, 4)]
+    assert seen(K.read_version(spark, root, second)) == seen(spark.table("videos_seen")) == expected
+    assert dict(spark.table("videos_seen").dtypes)["tag"] == "string"
+    assert [p.name for p in (tmp_path / "videos/data" / f"version={second}").glob("place=*")] == ["place=tag%3A007"]
+    assert seen(K.read_version(spark, root, first))[1] == ("007", 1, 1)
+    third = K.merge_into(spark, root, later, "videos_seen")
+    assert seen(K.read_version(spark, root, third)) == expected
+    assert seen(K.read_version(spark, root, K.merge_into(spark, root, writes().limit(0)))) == expected
