@@ -13,9 +13,9 @@ that Spark commits them, reads them in parallel and skips chunks by doc_id.
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from loglens.session import new_work_dir
 from loglens.sources.tables import read_table
 
 BLOCK_IDS = 65_536
-CACHED_WORDS, CACHED_STEMS = 300_000, 1_000_000
+CACHED_WORDS, CACHED_STEMS = 1_000_000, 1_000_000
 _CHUNK = ("part int, chunk int, first_id bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, "
           "blocks array<array<binary>>")
 
@@ -58,49 +58,93 @@ def unpack(blocks: list[list[bytes]]) -> np.ndarray:
     return np.concatenate(out)
 
 
+class _Numbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that lower-cases, drops white space and
-    never joins a letter with punctuation or anything across white space.
-    So words are looked up in small letters and without the punctuation that
-    ends them, and each distinct one is encoded once.  Strings of special
+    never joins a letter with punctuation or anything across white space;
+    others are refused.  Each word of a text is looked up once, and what a piece
+    of texts adds to the known words is encoded together.  Strings of special
     tokens in a text are ordinary text."""
 
     ENDS = b".,;:!?|#$%&*"
+    BETWEEN = "\x01"  # stands between words that are encoded together
+    TOGETHER = 100
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
+        whole, one, dot, two, between = (self._ids(text) for text in ("Ab.\n cD", "ab", ".", "cd", self.BETWEEN))
+        if whole != one + dot + two or len(between) != 1:
+            raise ValueError(f"{path} does not encode word by word in small letters")
+        self.between, self.end = between[0], np.array([end_id], "<u4").tobytes()
         self.stems: dict[bytes, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = _Numbers({b"\n": 0})  # no word; stands for the end of a text
+        self.ids, self.sizes = np.frombuffer(self.end, "<u4"), np.ones(1, np.int64)
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_parts(self, parts: list[bytes]) -> None:
+        """Add the ids of new words and word parts to ``stems``."""
+        plain = [part for part in parts if self.BETWEEN.encode() not in part]
+        groups = [plain[i : i + self.TOGETHER] for i in range(0, len(plain), self.TOGETHER)]
+        texts = [b" \x01 ".join(group).decode() for group in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            cuts, raw = (4 * np.flatnonzero(ids == self.between)).tolist(), ids.tobytes()
+            self.stems.update((part, raw[i:j]) for part, i, j in zip(group, [0, *(c + 4 for c in cuts)], [*cuts, len(raw)], strict=True))
+        for part in set(parts).difference(plain):
+            self.stems[part] = np.array(self._ids(part.decode()), "<u4").tobytes()
 
     def _learn(self, words: list[bytes]) -> None:
-        parts = []
+        pairs = []
         for word in words:
             stem = word.rstrip(self.ENDS)
             cut = stem != word and stem.decode()[-1:].isalpha()
-            parts.append((stem, word[len(stem) :]) if cut else (word, b""))
+            pairs.append((stem, word[len(stem) :]) if cut else (word, b""))
         if len(self.stems) > CACHED_STEMS:
             self.stems = {}
-        new = list({p for pair in parts for p in pair} - self.stems.keys())
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.stems.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
-        self.known.update((w, self.stems[a] + self.stems[b]) for w, (a, b) in zip(words, parts))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers."""
-        words = [text.encode().lower().split() for text in texts]
+        self._encode_parts(list({p for pair in pairs for p in pair} - self.stems.keys()))
+        found = [self.stems[a] + self.stems[b] for a, b in pairs]
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), "<u4")])
+        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, found), np.int64, len(found)) // 4])
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each with its end, and their number in each text."""
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        self._learn(list({w for text in words for w in text} - self.known.keys()))
-        return [b"".join(map(self.known.__getitem__, text)) for text in words]
+            self._forget()
+        words, bounds = [], [0]
+        for text in texts:
+            words += text.encode().lower().split()
+            words.append(b"\n")
+            bounds.append(len(words))
+        before = len(self.known)
+        numbers = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        if len(self.known) > before:
+            self._learn(list(islice(self.known, before, None)))
+        sizes = self.sizes[numbers]
+        ends = np.cumsum(sizes)
+        first = np.cumsum(self.sizes) - self.sizes
+        ids = self.ids[np.repeat(first[numbers] - ends + sizes, sizes) + np.arange(int(ends[-1]) if len(ends) else 0)]
+        return ids, np.diff(np.concatenate([[0], ends])[bounds])
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+def _encoder(path: str, end_id: int) -> WordEncoder:
+    return WordEncoder(path, end_id)
 
 
 def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -112,13 +156,12 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int) ->
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder = _encoder(tokenizer, end_id)
         part, first = TaskContext.get().partitionId(), 0
         for chunk, piece in enumerate(pieces(batches)):
-            texts = [ids + end for ids in encoder.encode(piece.column("text").fill_null("").to_pylist())]
-            ids = np.frombuffer(b"".join(texts), "<u4")
+            ids, lengths = encoder.encode(piece.column("text").fill_null("").to_pylist())
             row = {"part": part, "chunk": chunk, "first_id": first, "n_ids": len(ids),
-                   "doc_ids": piece.column("doc_id").to_pylist(), "lengths": [len(t) // 4 for t in texts], "blocks": pack(ids)}
+                   "doc_ids": piece.column("doc_id").to_pylist(), "lengths": lengths.tolist(), "blocks": pack(ids)}
             first += len(ids)
             yield pa.RecordBatch.from_pylist([row], schema)
 

@@ -1,15 +1,17 @@
 """Token ids against those of the tokenizers' own libraries."""
 
 import base64
+import json
 import os
 import random
 
 import numpy as np
+import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from loglens.llm.byte_bpe import encode_documents
-from loglens.llm.token_planes import BLOCK_IDS, pack, read_token_ids, unpack, write_token_ids
+from loglens.llm.token_planes import BLOCK_IDS, WordEncoder, pack, read_token_ids, unpack, write_token_ids
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -19,7 +21,7 @@ def _documents(spark):
     data = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "documents.parquet")).select("doc_id", "text").collect()
     draw = random.Random(1)  # made-up texts with rare characters and long words
     odd = ["".join(draw.choices("aäß \n\t  \x1c'sE9²三🙂<|>é", k=300)) for _ in range(40)]
-    odd += ["", None, " ", "<|endoftext|> it's", "ab" * 3000, "the" * 200, "=" * 999, "　x  \n\n y   "]
+    odd += ["", None, " ", "<|endoftext|> it's", "ab" * 3000, "the" * 200, "=" * 999, "　x  \n\n y   ", "\x01 a\x01 \x01b !\x01. end."]
     rows = [(r.doc_id, r.text) for r in data] + [(10**6 + i, t) for i, t in enumerate(odd)]
     return rows, spark.createDataFrame([(d, t, 0) for d, t in rows], "doc_id bigint, text string, ids int").repartition(4)
 
@@ -54,6 +56,15 @@ def test_written_word_tokens_equal_the_library(spark, tmp_path):
     assert read_token_ids(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_a_tokenizer_that_keeps_capitals_is_refused(tmp_path):
+    with open(os.path.join(FOLDER, "word_bpe_49k.json"), encoding="utf-8") as file:
+        rules = json.load(file)
+    rules["normalizer"] = None
+    (tmp_path / "capitals.json").write_text(json.dumps(rules))
+    with pytest.raises(ValueError, match="word by word"):
+        WordEncoder(str(tmp_path / "capitals.json"), 2)
+
+
 def test_planes_round_trip():
     draw = np.random.default_rng(0)
     for high in (1, 255, 256, 50_000, 2**24, 2**32):
