@@ -8,9 +8,9 @@ probability is that of its class times its share in the class.  Training runs
 back-propagation through windows of fixed length; in training as in scoring
 the state is carried from window to window, to the end of the text.
 
-Every round of training reads all training texts.  Each task starts from the
-same weights and learns from its own blocks; the mean of what the tasks arrive
-at, by their numbers of tokens, starts the next round.
+Training reads every training text once, a share of them in each round.  Each
+task starts from the same weights and learns from its own blocks; the mean of what
+the tasks arrive at, by their numbers of tokens, starts the next round.
 
 The vocabulary grows with the corpus and is never sent anywhere whole.
 Documents are packed in blocks, each block asks for the counts of its own
@@ -40,6 +40,7 @@ SHAPES = (CLASSES + 1, 3 * HIDDEN), (HIDDEN, 3 * HIDDEN), (HIDDEN, CLASSES), (CL
 WEIGHTS = sum(map(math.prod, SHAPES))
 ROUNDS, RATE = 4, 0.01
 TASK_TOKENS = 2_000_000  # so many give a task enough steps between two means
+STEPS, MOST_STREAMS = 400, 256  # steps that a task aims at, and texts that it reads side by side at most
 
 _BLOCK = "block bigint, doc_ids binary, no_id binary, taught binary, bounds binary, words binary, stream binary"
 _CODED = ("block bigint, doc_ids binary, no_id binary, taught binary, bounds binary, classes binary, "
@@ -110,7 +111,11 @@ class Vocabulary:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
 
 
 class RecurrentModel:
@@ -138,17 +143,24 @@ class RecurrentModel:
         new = np.tanh(a[:, 2 * HIDDEN :] + r * own)
         return new + z * (state - new), z, r, own, new
 
-    def log_softmax(self, states: np.ndarray) -> np.ndarray:
-        out = states @ self.write + self.usual
-        out -= out.max(axis=1, keepdims=True)
-        return out - np.log(np.exp(out).sum(axis=1, keepdims=True))
+    def softmax(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Odds of every class after each state, and their sum.
 
-    def fit(self, classes: np.ndarray, bounds: np.ndarray, rates: tuple[float, float] = (RATE, 0.1 * RATE), streams: int = 64) -> None:
-        """Truncated back-propagation over all texts, in up to ``streams`` rows of whole texts side by side.
+        Outputs stay far below 80, where the odds would overflow; larger ones are cut.
+        """
+        out = states @ self.write
+        out += self.usual
+        np.minimum(out, 80, out=out)
+        np.exp(out, out=out)
+        return out, out @ np.ones(CLASSES, np.float32)
+
+    def fit(self, classes: np.ndarray, bounds: np.ndarray, rates: tuple[float, float] = (RATE, 0.1 * RATE)) -> None:
+        """Truncated back-propagation over all texts, in up to 256 rows of whole texts side by side.
 
         The state starts anew with each text.  The learning rate goes from the
         first of ``rates`` to the second.
         """
+        streams = min(MOST_STREAMS, max(8, int(bounds[-1]) // (WINDOW * STEPS)))
         cuts = bounds[np.unique(np.searchsorted(bounds, np.linspace(0, bounds[-1], streams + 1)))]
         order = np.argsort(-np.diff(cuts), kind="stable")
         starts, sizes = cuts[:-1][order], np.diff(cuts)[order]
@@ -166,7 +178,8 @@ class RecurrentModel:
                 state, *inner = self.step(before, seen[at])
                 steps.append((at, goes_on, before, state, *inner))
             at, _, before, after, *_ = (np.concatenate(x) for x in zip(*steps))
-            miss = np.exp(self.log_softmax(after))
+            miss, odds = self.softmax(after)
+            miss *= (1 / odds)[:, None]
             miss[np.arange(len(at)), classes[at]] -= 1
             down = miss @ self.write.T
             to_read, to_keep = np.empty((2, len(at), 3 * HIDDEN), np.float32)
@@ -214,7 +227,8 @@ class RecurrentModel:
                 rows.append(np.arange(active))
                 goals.append(seen)
             goals = np.concatenate(goals)
-            logs = self.log_softmax(np.concatenate(states))[np.arange(len(goals)), goals]
+            odds, total = self.softmax(np.concatenate(states))
+            logs = np.log(np.maximum(odds[np.arange(len(goals)), goals], 1e-37) / total)
             out += np.bincount(np.concatenate(rows), logs, len(out))
         scores = np.empty(len(order))
         scores[order] = out / np.log(10)
@@ -263,10 +277,10 @@ def _mean_state(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(coded: DataFrame, tokens: int) -> RecurrentModel:
-    """The network fitted to all texts with ``taught`` in ``coded`` (taught, bounds, classes), which have ``tokens`` tokens."""
+    """The network fitted to all texts with ``taught`` in ``coded`` (block, taught, bounds, classes), which have ``tokens`` tokens."""
     context, model = coded.sparkSession.sparkContext, RecurrentModel()
-    tasks = max(1, -(-tokens // TASK_TOKENS))
-    blocks = coded.select("taught", "bounds", "classes").coalesce(tasks)
+    tasks = max(1, -(-tokens // (ROUNDS * TASK_TOKENS)))
+    blocks = coded.select("taught", "bounds", "classes", F.pmod(F.xxhash64("block"), F.lit(ROUNDS)).alias("turn"))
     for done in range(ROUNDS if tokens else 0):
         shared = context.broadcast(model.state)
         rates = tuple(RATE * (1 - 0.9 * x / ROUNDS) for x in (done, done + 1))
@@ -280,9 +294,10 @@ def train(coded: DataFrame, tokens: int) -> RecurrentModel:
                 yield _row(_LEARNED, [n, own.state])
 
         # means of about as many tasks as there are means, so that neither a task nor the driver reads all
-        means = blocks.mapInArrow(learn, _LEARNED).repartition(math.isqrt(tasks)).mapInArrow(_mean_state, _LEARNED)
-        mean = next(_mean_state(iter(means.toArrow().to_batches())))
-        model = RecurrentModel(np.frombuffer(mean["state"][0].as_py(), np.float32))
+        own_turn = blocks.where(F.col("turn") == done).drop("turn").coalesce(tasks)
+        means = own_turn.mapInArrow(learn, _LEARNED).repartition(math.isqrt(tasks)).mapInArrow(_mean_state, _LEARNED)
+        for mean in _mean_state(iter(means.toArrow().to_batches())):
+            model = RecurrentModel(np.frombuffer(mean["state"][0].as_py(), np.float32))
         shared.unpersist()
     return model
 

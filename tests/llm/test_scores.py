@@ -74,8 +74,8 @@ def test_network_learns_from_every_text_to_its_end(spark):
     def weights(block=0, text=0, change=0):
         rows = [np.random.default_rng(i).integers(0, 50, texts * size).astype(np.uint8) for i in range(3)]
         rows[block][bounds[text + 1] - 1] += change
-        blocks = [(bytearray(taught.tobytes()), bytearray(bounds.tobytes()), bytearray(r.tobytes())) for r in rows]
-        coded = spark.createDataFrame(blocks, "taught binary, bounds binary, classes binary").repartition(1).sortWithinPartitions("classes")
+        blocks = [(i, bytearray(taught.tobytes()), bytearray(bounds.tobytes()), bytearray(r.tobytes())) for i, r in enumerate(rows)]
+        coded = spark.createDataFrame(blocks, "block bigint, taught binary, bounds binary, classes binary").repartition(1).sortWithinPartitions("block")
         return train(coded, 3 * int(taught.sum()) * size).state
 
     same = weights()
