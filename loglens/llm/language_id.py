@@ -30,6 +30,7 @@ from loglens.session import new_work_dir
 from loglens.sources.tables import read_table
 
 GRAM_CLASSES = 1 << 14
+PIECE_BYTES = 1 << 20  # a task needs about fifty times as much memory
 TRUST = 0.9  # how often a declared language is right
 TEXT_WEIGHT = 0.3  # neighbouring grams overlap, so each counts in part
 PRIOR_TEXTS = 5.0  # texts that the next wider level counts for
@@ -57,7 +58,7 @@ def _gram_classes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found: dict[str, np.ndarray] = {}
-    for piece in pieces(batches):
+    for piece in pieces(batches, limit=PIECE_BYTES):
         classes, offsets = _gram_classes(piece.column("text"))
         languages = piece.column("declared").dictionary_encode()
         of_byte = np.repeat(languages.indices.to_numpy(), np.diff(offsets)).astype(np.int64)
@@ -88,27 +89,32 @@ def identify_languages(rows: DataFrame, known: DataFrame) -> DataFrame:
     ``known`` (text, declared) teaches how texts of each language look.  A null
     or unknown ``declared`` and a null ``host`` are no evidence.  Without a
     letter in the text, or without known languages, both new columns are null.
-    All columns and rows of ``rows`` are returned.
+    Returns all rows with their columns, but without ``text``, so that the
+    texts are neither stored nor shuffled; columns named like the new ones
+    are replaced.
     """
     spark = rows.sparkSession
+    others = [c for c in rows.columns if c not in {"text", "language", "probability"}]
     languages, logs = gram_model(known)
     if not languages:
-        return rows.withColumns({"language": F.lit(None).cast("string"), "probability": F.lit(None).cast("double")})
+        return rows.select(*others, F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"))
     model = spark.sparkContext.broadcast(logs)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=PIECE_BYTES):
             classes, offsets = _gram_classes(piece.column("text"))
             scores = TEXT_WEIGHT * np.stack([per_text(row[classes].astype(float), offsets) for row in model.value], axis=1)
             raw = piece.column("text").cast(pa.large_binary()).fill_null(b"")
             letters = per_text(_LETTERS[np.frombuffer(b"".join(raw.to_pylist()), np.uint8)], offsets)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(scores) + 1) * len(languages), pa.int32()),
                                              pa.array((scores - scores.max(axis=1, keepdims=True)).ravel()))
-            yield pa.RecordBatch.from_arrays([*piece.columns, lists, pa.array(letters > 0)], [*piece.schema.names, "_logs", "_letters"])
+            yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in ("declared", "host", "rest")), lists, pa.array(letters > 0)],
+                                             ["declared", "host", "rest", "_logs", "_letters"])
 
     path = new_work_dir(spark, "language-evidence")
-    schema = T.StructType([*rows.schema, T.StructField("_logs", T.ArrayType(T.DoubleType())), T.StructField("_letters", T.BooleanType())])
-    rows.mapInArrow(read, schema).write.parquet(path)
+    given = rows.select("text", "declared", "host", F.struct(*others).alias("rest"))
+    schema = T.StructType([*given.drop("text").schema, T.StructField("_logs", T.ArrayType(T.DoubleType())), T.StructField("_letters", T.BooleanType())])
+    given.mapInArrow(read, schema).write.parquet(path)
     seen = spark.read.parquet(path)
     suffix = F.nullif(F.regexp_extract("host", r"\.([A-Za-z]+)$", 1), F.lit(""))
     best = F.array_position("_logs", F.array_max("_logs")) - 1
@@ -142,7 +148,7 @@ def identify_languages(rows: DataFrame, known: DataFrame) -> DataFrame:
     joined = joined.withColumn("_sum", evidence).withColumn("_top", F.array_max("_sum"))
     share = 1 / F.aggregate("_sum", F.lit(0.0), lambda a, b: a + F.exp(b - F.col("_top")))
     return joined.select(
-        *rows.columns, F.when(F.col("_letters"), F.get(names, F.array_position("_sum", F.col("_top")).cast("int") - 1)).alias("language"),
+        *(F.col("rest")[c].alias(c) for c in others), F.when(F.col("_letters"), F.get(names, F.array_position("_sum", F.col("_top")).cast("int") - 1)).alias("language"),
         F.when(F.col("_letters"), share).alias("probability"))
 
 

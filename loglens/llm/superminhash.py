@@ -35,6 +35,7 @@ _U = np.uint64
 # Texts with 85 % in common miss each other with a chance of 1e-8, and those with
 # 10 % meet with one of 4e-5, so that a passage in many texts makes few false pairs.
 BANDS, ROWS = 40, 6
+PIECE_BYTES = 2 << 20  # each word of a piece takes a byte per place of the signature
 
 
 def superminhash(sets: np.ndarray, bounds: np.ndarray, places: int) -> np.ndarray:
@@ -82,7 +83,7 @@ def _text_sets(piece: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarra
 
 def _sign(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=PIECE_BYTES):
             sets, bounds = _text_sets(piece, words)
             sizes = np.diff(bounds)
             total = np.concatenate([np.zeros((2, 1), _U), np.cumsum([mix(sets), mix(~sets)], axis=1, dtype=_U)], axis=1)
@@ -171,7 +172,10 @@ def _groups(docs: DataFrame, signed: DataFrame, words: int, percent: int) -> Dat
     hubs = buckets.groupBy("band").agg(F.min("doc").alias("hub"), F.max("doc").alias("high")).where("hub < high")
     pairs = buckets.join(hubs, "band").where("doc <> hub").select("hub", "doc").distinct().checkpoint()
     wanted = pairs.select(F.col("hub").alias("doc_id")).union(pairs.select("doc")).distinct()
-    path = new_work_dir(spark, "shingle-sets")
+    # The ids are stored first, so that Spark knows their size and sends them to the texts if they are few.
+    path = new_work_dir(spark, "texts-to-compare")
+    wanted.write.parquet(path)
+    wanted, path = spark.read.parquet(path), new_work_dir(spark, "shingle-sets")
     docs.join(wanted, "doc_id").mapInArrow(_sets(words), "doc bigint, shingles binary").write.parquet(path)
     sets = spark.read.parquet(path)
 

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -25,3 +27,20 @@ def test_pipeline(spark, tmp_path):
     coded = corpus_pipeline.STAGES[-1][1](spark, data, str(tmp_path))
     assert coded.count() == data.count() > 400
     assert coded.where("n_tokens <> size(ids) or n_tokens = 0").isEmpty()
+
+
+def test_odd_columns_and_missing_ids(spark, tmp_path):
+    # Made-up documents: a leaked text without an id, two rows with one id, columns named like those of the operators.
+    item = " ".join(f"question{i}" for i in range(20))
+    spark.createDataFrame([(5, item)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, f"well {item} yes"), (None, "the and of with a clean text"), (1, "b the and of"), (1, "a the and of"), (2, "the and of with this")]
+    docs = spark.createDataFrame([(d, t, "en", "s", len(t), "mine", 7, "kept") for d, t in rows],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint, declared string, host int, language string")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+        assert {tuple(r)[5:] for r in docs.collect()} == {("mine", 7, "kept")}, name
+    assert sorted((r.doc_id or 0, r.text[:1]) for r in docs.collect()) == [(0, "t"), (1, "a"), (2, "t")]
+    silent = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, silent, "").count() == 3
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0

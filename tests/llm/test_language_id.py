@@ -35,6 +35,14 @@ def test_languages_with_long_codes_are_learned(spark):
     assert {r.id: r.language for r in found} == {1: "en", 2: "fil"}
 
 
+def test_columns_of_the_same_names_are_replaced(spark):
+    known = spark.createDataFrame([("the and of with that this " * 20, "en")], "text string, declared string")
+    rows = spark.createDataFrame([(7, "the and", None, None, "x", 3.0, "p")], "id int, text string, declared string, host string, language string, probability double, rest string")
+    found = identify_languages(rows, known)
+    assert found.columns == ["id", "declared", "host", "rest", "language", "probability"]
+    assert tuple(found.first()) == (7, None, None, "p", "en", 1.0)
+
+
 def test_declared_languages_are_found(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     for found in (document_languages(spark, folder), page_languages(spark, folder)):
