@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.byte_bpe import encode_documents
-from loglens.llm.language_id import identify_languages
+from loglens.llm.language_id import identify_languages, language_code
 from loglens.llm.phrase_index import contamination
 from loglens.llm.repeated_spans import remove_repeats
 from loglens.llm.superminhash import near_duplicates
@@ -22,21 +22,41 @@ from loglens.session import new_work_dir
 from loglens.sources.tables import read_table
 
 
+def without(spark: SparkSession, docs: DataFrame, key: Column, found: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is not in ``found``, a table of one column.
+
+    The keys are stored first.  Spark then knows their size and, if they are
+    few, sends them to the texts instead of shuffling these.
+    """
+    path = new_work_dir(spark, "dropped")
+    found.toDF("_dropped").distinct().write.parquet(path)
+    return docs.join(spark.read.parquet(path), key == F.col("_dropped"), "left_anti")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters or in no language that is likelier than the rest together."""
-    rows = docs.withColumns({"declared": F.col("lang"), "host": F.col("source")})
-    found = identify_languages(rows, docs.select("text", F.col("lang").alias("declared")))
-    return found.where("probability >= 0.5").select(*docs.columns)
+    """Drop documents without letters or in no language that is likelier than the rest together.
+
+    If no document declares a language, none can be told and all are kept.
+    """
+    if docs.where(language_code(F.col("lang")).isNotNull()).isEmpty():
+        return docs
+    same = F.struct(F.xxhash64("text", "lang", "source"), F.xxhash64("source", "text", "lang"))
+    rows = docs.select("text", F.col("lang").alias("declared"), F.col("source").alias("host"), same.alias("same"))
+    found = identify_languages(rows, rows.select("text", "declared"))
+    return without(spark, docs, same, found.where("coalesce(probability, 0) < 0.5").select("same"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates, and one row of it."""
-    kept = near_duplicates(docs, words=5, percent=80).where("kept").select("doc_id").distinct()
-    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null")
-    unnamed, named = docs.where("doc_id is null"), docs.join(kept, "doc_id", "left_semi")
-    if repeated.isEmpty():
-        return named.union(unnamed).select(*docs.columns)
-    return named.dropDuplicates(["doc_id"]).union(unnamed).select(*docs.columns)
+    """Keep the first document of each group of near duplicates, and one row of it.
+
+    Of rows that share a doc_id the first in the order of all columns stays.
+    Rows without a doc_id are kept.
+    """
+    if not docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").isEmpty():
+        first = F.row_number().over(Window.partitionBy("doc_id").orderBy(*docs.columns))
+        docs = docs.withColumn("_first", (first == 1) | F.col("doc_id").isNull()).where("_first").drop("_first").checkpoint()
+    copies = near_duplicates(docs, words=5, percent=80).where("not kept").select("doc_id")
+    return without(spark, docs, F.col("doc_id"), copies)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,9 +68,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
-    hit = contamination(docs, read_table(spark, folder, "benchmark")).where("n_hit > 0")
-    return docs.join(hit.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold ten consecutive words of a benchmark item, with or without a doc_id."""
+    text = F.xxhash64("text")
+    texts = docs.select(text.alias("doc_id"), "text")
+    return without(spark, docs, text, contamination(texts, read_table(spark, folder, "benchmark")).where("n_hit > 0").select("doc_id"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
