@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import graph as G
 from loglens.operators.influence import page_rank
+from loglens.operators.suggestions import follow_suggestions as suggest
 from loglens.plans import common as C
 from loglens.sources.tables import read_delimited
 
@@ -43,3 +44,16 @@ SELECT d.vertex, CAST(d.depth AS INTEGER) AS depth,
         WHERE e.dst = d.vertex AND p.depth = d.depth - 1) AS parent
 FROM d
 """
+
+
+def follow_suggestions(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The users most followed by those that each user follows."""
+    return suggest(G.follower_edges(C.lines(spark, folder, "follower_edges")), k)
+
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH e AS (SELECT DISTINCT follower_id AS u, user_id AS v FROM follower_edges WHERE follower_id <> user_id),
+p AS (SELECT a.u AS vertex, b.v AS suggestion, count(*) AS via FROM e a JOIN e b ON a.v = b.u WHERE a.u <> b.v GROUP BY ALL)
+SELECT vertex, suggestion, via, CAST(row_number() OVER (PARTITION BY vertex ORDER BY via DESC, suggestion) AS INTEGER) AS rank
+FROM p ANTI JOIN e ON e.u = vertex AND e.v = suggestion QUALIFY rank <= 10
+"""

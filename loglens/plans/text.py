@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.patterns import UWS_CHARS
 from loglens.operators import text as T
+from loglens.operators.full_text import write_index
 from loglens.plans import common as C
 from loglens.plans.sql_parts import NUWS, UWS
 from loglens.session import new_work_dir
@@ -129,3 +130,21 @@ r AS (SELECT line_id, article_id, word, occurrences, articles,
 SELECT *, CAST(row_number() OVER (PARTITION BY line_id ORDER BY score DESC, word) AS INTEGER) AS rank
 FROM r WHERE score > 0 QUALIFY rank <= 10
 """
+
+
+def article_index(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Full-text index of the articles: every word's places in each of them."""
+    output = output or new_work_dir(spark, "article_index")
+    write_index(C.articles(spark, folder), output)
+    return spark.read.parquet(output).select("word", "line_id", "article_id", "occurrences", "positions")
+
+
+ARTICLE_INDEX_SQL = f"""
+WITH a AS (
+  SELECT line_id, substr(s, 1, instr(s, chr(9)) - 1) AS article_id,
+         regexp_extract_all(lower(substr(s, instr(s, chr(9)) + 1)), '[\\p{{L}}\\p{{Nd}}_]+') AS words
+  FROM (SELECT line_id, {_STRIP} AS s FROM article_lines) WHERE instr(s, chr(9)) > 0),
+t AS (SELECT line_id, article_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place FROM a)
+SELECT word, line_id, article_id, count(*) AS occurrences, list(CAST(place AS INTEGER) ORDER BY place) AS positions
+FROM t GROUP BY ALL
+"""

@@ -74,3 +74,38 @@ g AS (SELECT *, row_number() OVER (PARTITION BY ip ORDER BY line_id DESC) AS r F
 SELECT t.*, i.info AS top_info, u.browser, u.sex, u.age, g.region
 FROM t JOIN i ON i.ip = t.ip AND i.r = 1 LEFT JOIN u ON u.ip = t.ip AND u.r = 1 LEFT JOIN g ON g.ip = t.ip AND g.r = 1
 """
+
+
+def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Where visitors go from each page of the access log."""
+    return V.page_transitions(C.access(spark, folder))
+
+
+PAGE_TRANSITIONS_SQL = f"""
+WITH a AS (SELECT *, try_strptime(timestamp, '%d/%b/%Y:%H:%M:%S') AS time FROM ({ACCESS_SQL}) WHERE hour IS NOT NULL),
+b AS (SELECT *, coalesce(time - lag(time) OVER w > INTERVAL 30 MINUTE, false) AS new FROM a
+      WINDOW w AS (PARTITION BY ip, user_agent ORDER BY time, line_id)),
+s AS (SELECT *, count_if(new) OVER (PARTITION BY ip, user_agent ORDER BY time, line_id) AS session FROM b),
+t AS (SELECT ip, user_agent, request_url AS from_url,
+             lead(request_url) OVER (PARTITION BY ip, user_agent, session ORDER BY time, line_id) AS to_url
+      FROM s WHERE request_url IS NOT NULL),
+n AS (SELECT from_url, to_url, count(*) AS transitions, count(DISTINCT (ip, user_agent)) AS visitors FROM t GROUP BY ALL)
+SELECT *, transitions / sum(transitions) OVER (PARTITION BY from_url) AS share FROM n
+"""
+
+
+def site_audience(spark: SparkSession, folder: str) -> DataFrame:
+    """Who reads each site of the request log."""
+    return V.site_audience(C.logs(spark, folder), C.users(spark, folder))
+
+
+SITE_AUDIENCE_SQL = f"""
+WITH u AS (SELECT * FROM ({USERS_SQL}) QUALIFY row_number() OVER (PARTITION BY ip ORDER BY line_id DESC) = 1),
+l AS (SELECT ip, CASE WHEN regexp_matches(request, '^https?://', 'i')
+                 THEN translate(regexp_extract(request, '^https?://([^/?#]*)', 1, 'i'),
+                                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') END AS site FROM ({LOGS_SQL})),
+v AS (SELECT site, ip, count(*) AS requests FROM l GROUP BY ALL)
+SELECT site, CAST(sum(requests) AS BIGINT) AS requests, count(*) AS visitors, CAST(count_if(sex = 'male') AS BIGINT) AS male,
+       CAST(count_if(sex = 'female') AS BIGINT) AS female, CAST(median(age) AS DOUBLE) AS median_age
+FROM v LEFT JOIN u USING (ip) GROUP BY site
+"""

@@ -50,6 +50,10 @@ CASES = [
     ("peak_visits", visits.peak_visits, visits.PEAK_VISITS_SQL),
     ("visitor_retention", visits.visitor_retention, visits.VISITOR_RETENTION_SQL),
     ("visitor_profiles", visits.visitor_profiles, visits.VISITOR_PROFILES_SQL),
+    ("page_transitions", visits.page_transitions, visits.PAGE_TRANSITIONS_SQL),
+    ("site_audience", visits.site_audience, visits.SITE_AUDIENCE_SQL),
+    ("follow_suggestions", graph.follow_suggestions, graph.FOLLOW_SUGGESTIONS_SQL),
+    ("article_index", text.article_index, text.ARTICLE_INDEX_SQL),
     ("article_keywords", text.article_keywords, text.ARTICLE_KEYWORDS_SQL),
     ("repeat_addresses", network.repeat_addresses, network.REPEAT_ADDRESSES_SQL),
     ("explode_octets", network.explode_octets, network.EXPLODE_OCTETS_SQL),

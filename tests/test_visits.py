@@ -47,3 +47,21 @@ def test_keywords_split_a_word_of_every_article(spark):
     found = article_keywords(articles, k=1, partitions=50)
     assert {(r.line_id, r.word, r.articles, r.occurrences) for r in found.collect()} == {(i, f"word{i % 50}", 8, 1) for i in range(400)}
     assert article_keywords(articles.limit(0)).count() == 0
+
+
+def test_transitions_skip_requests_without_a_page_but_keep_the_visit(spark):
+    times = ["10:00:00", "10:00:00", "10:00:30", "10:29:00", "10:58:00", "11:40:00"]
+    pages = ["/a", "/b", "/b", None, "/a", "/a"]
+    rows = [(i, "1.1.1.1", "x", f"01/Mar/2026:{t}", 10, 1, p) for i, (t, p) in enumerate(zip(times, pages))]
+    found = V.page_transitions(spark.createDataFrame([*rows, (9, "1.1.1.1", "y", "01/Mar/2026:10:00:00", 10, 1, "/a")], ACCESS).repartition(4))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        ("/a", "/b", 1, 1, 0.25), ("/b", "/b", 1, 1, 0.5), ("/b", "/a", 1, 1, 0.5), ("/a", None, 3, 2, 0.75)], key=str)
+
+
+def test_audience_counts_each_visitor_once_per_site(spark):
+    logs = spark.createDataFrame([("a", "HTTP://News.Example/x"), ("a", "http://news.example?q"), ("b", "https://news.example"), ("b", "/local"),
+                                  ("c", "http:///nowhere")], "ip string, request string")
+    users = spark.createDataFrame([(1, "a", "male", 20), (2, "a", "female", 31), (3, "b", "male", 40), (4, "c", "Male", None)],
+                                  "line_id bigint, ip string, sex string, age int")
+    assert sorted(map(tuple, V.site_audience(logs, users).collect()), key=str) == sorted([
+        ("news.example", 3, 2, 1, 1, 35.5), (None, 1, 1, 1, 0, 40.0), ("", 1, 1, 0, 0, None)], key=str)
