@@ -136,8 +136,9 @@ class RecurrentModel:
         self.read, self.keep, self.write, self.usual = (
             part.reshape(shape) for part, shape in zip(np.split(state[:WEIGHTS], np.cumsum([math.prod(s) for s in SHAPES[:3]])), SHAPES))
 
-    def step(self, state: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, ...]:
-        a, g = self.read[seen], state @ self.keep
+    def step(self, state: np.ndarray, a: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The next state and its parts, from the rows ``a`` of ``read`` that the classes seen select."""
+        g = state @ self.keep
         gates = _sigmoid(a[:, : 2 * HIDDEN] + g[:, : 2 * HIDDEN])
         z, r, own = gates[:, :HIDDEN], gates[:, HIDDEN:], g[:, 2 * HIDDEN :]
         new = np.tanh(a[:, 2 * HIDDEN :] + r * own)
@@ -169,38 +170,40 @@ class RecurrentModel:
         weights, mean, square = np.split(self.state[: 3 * WEIGHTS], 3)
         built = self.state[3 * WEIGHTS :]
         state, length = np.zeros((len(starts), HIDDEN), np.float32), int(sizes.max(initial=0))
+        ones = np.ones(len(starts) * WINDOW, np.float32)
         for begin in range(0, length, WINDOW):
-            steps = []
-            for t in range(begin, min(length, begin + WINDOW)):
-                at = starts[: np.searchsorted(-sizes, -t, side="left")] + t
-                goes_on = (seen[at] != CLASSES)[:, None]
-                before = state[: len(at)] * goes_on
-                state, *inner = self.step(before, seen[at])
-                steps.append((at, goes_on, before, state, *inner))
-            at, _, before, after, *_ = (np.concatenate(x) for x in zip(*steps))
+            times = np.arange(begin, min(length, begin + WINDOW))
+            active = np.searchsorted(-sizes, -times, side="left")
+            at = np.concatenate([starts[:n] + t for n, t in zip(active, times)])
+            steps = [slice(end - n, end) for n, end in zip(active, np.cumsum(active))]
+            inputs, goes_on = self.read[seen[at]], (seen[at] != CLASSES)[:, None].astype(np.float32)
+            before, after, z, r, own, new = np.empty((6, len(at), HIDDEN), np.float32)
+            for n, here in zip(active, steps):
+                np.multiply(state[:n], goes_on[here], out=before[here])
+                state, z[here], r[here], own[here], new[here] = self.step(before[here], inputs[here])
+                after[here] = state
             miss, odds = self.softmax(after)
             miss *= (1 / odds)[:, None]
             miss[np.arange(len(at)), classes[at]] -= 1
             down = miss @ self.write.T
-            to_read, to_keep = np.empty((2, len(at), 3 * HIDDEN), np.float32)
-            back, end = down[:0], len(at)
-            for now, goes_on, old, _, z, r, own, new in reversed(steps):
-                here = slice(end - len(now), end)
-                end -= len(now)
+            # what a slope of the state means for each gate, but for the slope itself
+            to_new = (1 - z) * (1 - new * new)
+            to_keep = np.stack([(before - new) * z * (1 - z), to_new * own * r * (1 - r), to_new * r], axis=1)
+            z *= goes_on
+            back = down[:0]
+            for here in reversed(steps):
                 down[here][: len(back)] += back
                 back = down[here]
-                to_new = back * (1 - z) * (1 - new**2)
-                to_read[here, :HIDDEN] = back * (old - new) * z * (1 - z)
-                to_read[here, HIDDEN : 2 * HIDDEN] = to_new * own * r * (1 - r)
-                to_read[here, 2 * HIDDEN :] = to_new
-                to_keep[here, : 2 * HIDDEN] = to_read[here, : 2 * HIDDEN]
-                to_keep[here, 2 * HIDDEN :] = to_new * r
-                back = (back * z + to_keep[here] @ self.keep.T) * goes_on
+                to_keep[here] *= back[:, None]
+                back = back * z[here] + (to_keep[here].reshape(-1, 3 * HIDDEN) @ self.keep.T) * goes_on[here]
+            to_keep = to_keep.reshape(-1, 3 * HIDDEN)
             by = np.argsort(seen[at], kind="stable")
             first = np.flatnonzero(np.diff(seen[at][by].astype(np.int64), prepend=-1))
+            keep = before.T @ to_keep
+            to_keep[:, 2 * HIDDEN :] = to_new * down  # the new state reads its input without the gate r
             read = np.zeros_like(self.read)
-            read[seen[at][by[first]]] = np.add.reduceat(to_read[by], first, axis=0)
-            slope = np.concatenate([read.ravel(), (before.T @ to_keep).ravel(), (after.T @ miss).ravel(), miss.sum(axis=0)])
+            read[seen[at][by[first]]] = np.add.reduceat(to_keep[by], first, axis=0)
+            slope = np.concatenate([read.ravel(), keep.ravel(), (after.T @ miss).ravel(), ones[: len(at)] @ miss])
             slope = np.clip(slope / (len(starts) * min(WINDOW, length)), -0.1, 0.1)
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
@@ -221,7 +224,7 @@ class RecurrentModel:
                 active = int(np.searchsorted(-counts, -t, side="left"))
                 if not active:
                     break
-                state = self.step(state[:active], seen[:active])[0]
+                state = self.step(state[:active], self.read[seen[:active]])[0]
                 seen = classes[starts[:active] + t]
                 states.append(state)
                 rows.append(np.arange(active))
