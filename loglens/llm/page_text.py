@@ -10,8 +10,10 @@ tables with their cells in aligned columns.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +44,7 @@ IMPLIED_END = {
 _CLOSES_P = (BLOCKS | {"hr"}) - {"html", "body", "tr", "thead", "tbody", "tfoot", "caption", "option", "optgroup", "text"}
 _P_FENCES = {"button", "td", "th", "caption", "object", "li", "div", "article", "section"}
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+WIDEST, FARTHEST = 80, 240  # longest cell line that widens its column, and where the last aligned column begins
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -80,19 +83,25 @@ class _Builder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [Node("", {})]
+        self.places: dict[str, list[int]] = defaultdict(list)  # where the open elements of each tag stand in ``open``
         self.begun = False  # whether a head can no longer begin
 
+    def _close_from(self, place: int) -> None:
+        while len(self.open) > place:
+            self.places[self.open.pop().tag].pop()
+
     def _leave_head(self) -> None:
         if self.open[-1].tag == "head":
-            self.open.pop()
+            self._close_from(len(self.open) - 1)
+
+    def _innermost(self, tags: set[str]) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
 
     def _close(self, tags: set[str], fences: set[str]) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in tags:
-                del self.open[i:]
-                return
-            if self.open[i].tag in fences:
-                return
+        """Close the innermost element of ``tags``, unless a fence is open inside it."""
+        place = self._innermost(tags)
+        if place and place >= self._innermost(fences):
+            self._close_from(place)
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag == "head" and self.begun:
@@ -105,10 +114,11 @@ class _Builder(HTMLParser):
         if tag in IMPLIED_END:
             self._close(*IMPLIED_END[tag])
         node = Node(tag, dict(attributes))
-        if tag in HIDDEN_IN_SVG and any(n.tag == "svg" for n in self.open):
+        if tag in HIDDEN_IN_SVG and self.places.get("svg"):
             node.attributes["hidden"] = None
         self.open[-1].children.append(node)
         if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(node)
 
     def handle_endtag(self, tag: str) -> None:
@@ -174,12 +184,31 @@ class _Lines:
 
 
 def _aligned(rows: list[list[str]]) -> list[str]:
-    """Rows of cells as lines whose columns begin at the same place."""
+    """Rows of cells as lines whose columns begin at the same place.
+
+    Cell lines of over ``WIDEST`` characters do not widen their column, and columns
+    are aligned up to ``FARTHEST`` characters from the left.  So one long cell
+    does not pad all other rows.
+    """
     split = [[cell.split("\n") for cell in row] for row in rows]
-    width = [max((len(line) for row in split if i < len(row) for line in row[i]), default=0)
-             for i in range(max(map(len, split), default=0))]
-    return ["  ".join((cell[k] if k < len(cell) else "").ljust(width[i]) for i, cell in enumerate(row)).rstrip()
-            for row in split for k in range(max(map(len, row), default=0))]
+    width = [0] * max(map(len, split), default=0)
+    for row in split:
+        for i, cell in enumerate(row):
+            width[i] = max(width[i], *(len(line) for line in cell if len(line) <= WIDEST), 0)
+    starts = [min(start, FARTHEST) for start in accumulate((w + 2 for w in width), initial=0)]
+    lines = []
+    for row in split:
+        cells, k = list(zip(starts, row)), 0
+        while cells:
+            line, length = [], 0
+            for start, cell in cells:
+                if cell[k]:
+                    line.append(" " * max(start - length, 2 if length else 0) + cell[k])
+                    length += len(line[-1])
+            lines.append("".join(line).rstrip())
+            k += 1
+            cells = [(start, cell) for start, cell in cells if len(cell) > k]
+    return lines
 
 
 def render(root: Node) -> str:

@@ -29,6 +29,20 @@ def test_rules(html, text):
     assert render(parse(html)) == text
 
 
+def test_a_long_cell_does_not_pad_other_rows():
+    rows = "<tr><td>a<td>b" * 3000
+    text = render(parse(f"<table>{rows}<tr><td>{'long ' * 10_000}<td>end</table>"))
+    assert len(text) < 70_000 and text.startswith("a  b\na  b") and text.endswith("long  end")
+    wide = render(parse(f"<table><tr>{'<td>a' * 2000}<td>{'x<br>' * 2000}</table>"))
+    assert len(wide) < 600_000 and wide.split()[-1] == "x"
+
+
+def test_end_tags_of_many_open_elements():
+    """A search through all open elements for each end tag would take minutes."""
+    page = "<i><table>" + "<font>" * 60_000 + "</i>" * 60_000 + "<p>text" + "</b>" * 60_000
+    assert render(parse(page)) == "text"
+
+
 def test_all_pages(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     rows = page_texts(spark, folder).collect()
