@@ -54,7 +54,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5,
         scores, mass = scores.withColumn("score", F.lit(1.0 / n)), seen["idle"] / n
         for number in range(max_rounds):
             sending = scores.where("follows > 0").select("vertex", (F.col("score") / F.col("follows")).alias("share"))
-            shares = _expand(sending, e, hot).select(F.col("dst").alias("vertex"), "share")
+            # A merge join keeps the scores in the tasks; a broadcast would pass them through the driver every round.
+            shares = _expand(sending, e.hint("merge"), hot).select(F.col("dst").alias("vertex"), "share")
             rows = scores.withColumn("share", F.lit(0.0)).unionByName(shares, allowMissingColumns=True)
             after = rows.groupBy("vertex").agg(
                 F.max("followers").alias("followers"), F.max("follows").alias("follows"),

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from conftest import ODD, SF
+from loglens.operators import influence
 from loglens.operators.influence import page_rank
 from loglens.plans.graph import import_follower_edges, user_influence
 
@@ -52,3 +53,11 @@ def test_edges_load_from_text_without_a_header(spark, tmp_path):
     found = import_follower_edges(spark, str(tmp_path))
     assert found.dtypes == [("user_id", "bigint"), ("follower_id", "bigint")]
     assert sorted(map(tuple, found.collect()), key=repr) == sorted([(7, 8), (7, 8), (9, None), (None, 5), (3, 3)], key=repr)
+
+
+def test_scores_do_not_pass_through_the_driver(spark, monkeypatch):
+    rounds, expand = [], influence._expand
+    monkeypatch.setattr(influence, "_expand", lambda *args: rounds.append(expand(*args)) or rounds[-1])
+    ring = spark.range(80).selectExpr("id src", "(id + 1) % 80 dst")
+    assert influence.page_rank(ring).count() == 80
+    assert rounds and all("Broadcast" not in r._jdf.queryExecution().executedPlan().toString() for r in rounds)
