@@ -71,10 +71,15 @@ class ByteBpe:
         self.split = regex.compile(PATTERN).findall
         merges = [(self.ranks[t[:i]] << 16 | self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
                   for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
-        pair, merged = (pa.array(x, pa.int64()) for x in zip(*merges))
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
-        self._table("merges", pair=pair, merged=merged)
-        self._table("vocabulary", token=pa.array(self.ranks.values(), pa.int64()), hex=pa.array([t.hex() for t in self.ranks]))
+        self.merges = dict(zip(("pair", "merged"), (pa.array(x, pa.int64()) for x in zip(*merges))))
+        self.vocabulary = {"token": pa.array(self.ranks.values(), pa.int64()), "hex": pa.array([t.hex() for t in self.ranks])}
+        self.db: duckdb.DuckDBPyConnection | None = None
+
+    def close(self) -> None:
+        """Give back the database's memory; it is opened again for the next new words."""
+        if self.db is not None:
+            self.db.close()
+            self.db = None
 
     def _table(self, name: str, **columns: pa.Array) -> None:
         self.db.register("given", pa.table(columns))
@@ -107,6 +112,10 @@ class ByteBpe:
 
     def learn(self, words: list[str]) -> None:
         """Encode and decode new words."""
+        if self.db is None:
+            self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+            self._table("merges", **self.merges)
+            self._table("vocabulary", **self.vocabulary)
         place, token = [], []
         for i, word in enumerate(words):
             data = word.encode()
@@ -154,6 +163,7 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
                  pa.array([" ".join([w[1] for w in text]) for text in words], pa.string()),
                  pa.array([b"".join([w[2] for w in text]) for text in words], pa.binary())],
                 ["doc_id", "n_tokens", "ids", "decoded"])
+        _tokenizer(ranks).close()  # the process waits for other tasks, perhaps of other jobs
 
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     return docs.mapInArrow(run, "doc_id bigint, n_tokens bigint, ids string, decoded binary")

@@ -10,7 +10,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from loglens.llm.byte_bpe import encode_documents
+from loglens.llm.byte_bpe import ByteBpe, encode_documents
 from loglens.llm.token_planes import BLOCK_IDS, WordEncoder, pack, read_token_ids, unpack, write_token_ids
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -39,6 +39,15 @@ def test_byte_tokens_equal_the_library(spark):
     assert encode_documents(docs.limit(0), path).count() == 0
 
 
+def test_an_idle_tokenizer_holds_no_database():
+    tokenizer = ByteBpe(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
+    first = tokenizer.encode(["zqxzq wvvq"])
+    tokenizer.close()
+    assert tokenizer.db is None
+    assert tokenizer.encode(["zqxzq wvvq"]) == first
+    assert b"".join(word[2] for word in tokenizer.encode([" qzzxj"])[0]) == b" qzzxj"
+
+
 def test_written_word_tokens_equal_the_library(spark, tmp_path):
     path = os.path.join(FOLDER, "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
