@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from loglens.llm.words import hash_segments, long_words, mix, pieces, text_bytes
 from loglens.operators.ordering import with_positions
-from loglens.session import new_work_dir
+from loglens.session import new_work_dir, write_and_free
 from loglens.sources.tables import read_table
 
 ANCHOR = 16
@@ -291,13 +291,14 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
         docs = with_positions(docs, ["doc_id"], "row")
     found = docs.select("row", "text").mapInArrow(_runs(length), "anchor bigint, row bigint, print bigint, tag bigint")
     anchor, copies = Window.partitionBy("anchor"), Window.partitionBy("anchor", "print").orderBy("row", "run")
-    found = found.select("anchor", "row", "print", F.expr("tag >> 1").alias("run"), F.expr("tag & 1 = 1").alias("again"))
+    # dealt by anchor alone, which serves both windows
+    found = found.repartition("anchor").select("anchor", "row", "print", F.expr("tag >> 1").alias("run"), F.expr("tag & 1 = 1").alias("again"))
     found = found.withColumn("later", F.row_number().over(copies) > 1).withColumn("kinds", F.count_if(~F.col("later")).over(anchor))
     code = F.col("run") * 2 + F.col("later").cast("bigint")
     listed = found.where("later or again or kinds > 1").groupBy("row").agg(F.collect_list(code).alias("runs"))
     path = new_work_dir(spark, "repeated-runs")
-    docs.select("row", "text").join(listed, "row").mapInArrow(
-        _known_runs(length), "anchor bigint, row bigint, first bigint, end bigint, bytes binary").write.parquet(path)
+    write_and_free(docs.select("row", "text").join(listed, "row").mapInArrow(
+        _known_runs(length), "anchor bigint, row bigint, first bigint, end bigint, bytes binary"), path)
     known = spark.read.parquet(path)
     partial = known.where("bytes is not null").select("anchor", "row", "first", "bytes").repartition("anchor").sortWithinPartitions("anchor") \
         .mapInArrow(_sorted_repeats(length), "row bigint, first bigint, end bigint")
