@@ -60,7 +60,7 @@ FROM step JOIN vocabulary USING (token) WHERE NOT open GROUP BY word
 
 
 class ByteBpe:
-    """Encodes words with a rank file; keeps the words that it has seen."""
+    """Encodes words with a rank file; keeps the words that it has seen until it is closed."""
 
     def __init__(self, path: str):
         with open(path, "rb") as file:
@@ -76,7 +76,8 @@ class ByteBpe:
         self.db: duckdb.DuckDBPyConnection | None = None
 
     def close(self) -> None:
-        """Give back the database's memory; it is opened again for the next new words."""
+        """Give back the memory of the database and of the words seen; both are made again for the next texts."""
+        self.known = {}
         if self.db is not None:
             self.db.close()
             self.db = None

@@ -128,7 +128,7 @@ def _compare(percent: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, "hub_set"):
             out: dict[str, list] = {"linked": [], "near": [], "far": [], "weight": [], "most": [], "own": [], "common": []}
             for hub_set, doc_set in zip(batch.column("hub_set").to_pylist(), batch.column("shingles").to_pylist()):
                 x, y = np.frombuffer(hub_set, _U), np.frombuffer(doc_set, _U)

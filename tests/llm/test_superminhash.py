@@ -1,12 +1,14 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
+import os
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from loglens.llm.superminhash import near_duplicates, superminhash
+from loglens.llm.superminhash import _sign, near_duplicates, superminhash
 from loglens.llm.words import mix
 
 
@@ -65,3 +67,16 @@ def test_signatures_estimate_similarity():
     sets = np.concatenate([np.sort(values[:2000]), np.sort(values[500:2500])])
     one, two = superminhash(sets, np.array([0, 2000, 4000]), 128)
     assert abs((one == two).mean() - 1500 / 2500) < 0.15
+
+
+def test_a_process_gives_back_what_a_task_needed():
+    def resident():
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+    draw = random.Random(2)  # made-up texts
+    texts = [" ".join(str(draw.randrange(10**6)) for _ in range(80)) for _ in range(6000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64()), pa.array(texts)], ["doc_id", "text"])
+    before = resident()
+    assert sum(signed.num_rows for signed in _sign(5)(iter([batch]))) == len(texts)
+    assert resident() - before < 30

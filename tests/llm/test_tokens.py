@@ -48,6 +48,14 @@ def test_an_idle_tokenizer_holds_no_database():
     assert b"".join(word[2] for word in tokenizer.encode([" qzzxj"])[0]) == b" qzzxj"
 
 
+def test_a_closed_tokenizer_holds_no_words():
+    tokenizer = ByteBpe(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
+    tokenizer.encode(["zqxzq wvvq"])
+    assert tokenizer.known
+    tokenizer.close()
+    assert not tokenizer.known
+
+
 def test_written_word_tokens_equal_the_library(spark, tmp_path):
     path = os.path.join(FOLDER, "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
