page_transitions: parse and shuffle the log once

Symptom: counting ways from page to page parsed the log twice and shuffled its rows in two forms, then shuffled some counts twice more.
Evidence: 127 MB of shuffle written and 143 MB read for 400,000 log lines (0.01 GB of input); 800,000 rows read.
Fix: sum up each visitor's minutes from the rows already put in order, count all moves in one step, and take each page's total from the visitors' counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 551 -> 330 s, shuffle 1.32 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.13 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 226 -> 235 MB; at 6 GB of input CPU 1862 -> 1392 s, shuffle 7.67 -> 5.20 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 0.81 GB, longest task 35 -> 42 s, peak JVM execution memory of a task 705 -> 772 MB; with hot keys, at 1 GB of input CPU 501 -> 422 s, shuffle 1.32 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.13 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 226 -> 235 MB.

@@ -52,28 +52,30 @@ def page_transitions(access: DataFrame, gap_minutes: int = 30) -> DataFrame:
     Visits are those of ``visitor_sessions``.  Requests without a page keep a visit
     going but are skipped.  Rows are put in order within one visitor's minute, so a
     busy visitor is spread over many tasks; a minute's last page is then followed by
-    the first one of the visit's later minutes.
+    the first one of the visit's later minutes.  The minutes are summed up from the
+    rows put in order, so the log is read and shuffled once for both.
     """
     time = F.to_timestamp_ntz("timestamp", F.lit(ACCESS_TIME_FORMAT))
     rows = access.where(F.col("hour").isNotNull()).select(*VISITOR, "line_id", F.col("request_url").alias("page"), time.alias("time"))
     rows = rows.withColumn("minute", F.floor(wall_seconds(F.col("time")) / 60))
     rows = rows.withColumn("next", F.expr(
         "lead(page) IGNORE NULLS OVER (PARTITION BY ip, user_agent, minute ORDER BY time, line_id)"))
-    moves = rows.where("page is not null and next is not null").groupBy(*VISITOR, "page", "next").agg(F.count(F.lit(1)).alias("n"))
+    moves = rows.where("page is not null and next is not null").select(*VISITOR, "page", "next")
 
     at = F.when(F.col("page").isNotNull(), F.struct("time", "line_id"))
     minutes = rows.groupBy(*VISITOR, "minute").agg(
-        F.min("time").alias("start"), F.max("time").alias("end"), F.min_by("page", at).alias("first"), F.max_by("page", at).alias("page"))
-    in_order = Window.partitionBy(*VISITOR).orderBy("minute")
+        F.min("time").alias("start"), F.max("time").alias("end"), F.min_by("page", at).alias("first"),
+        F.max(F.when(F.col("next").isNull(), F.col("page"))).alias("page"))
+    in_order = Window.partitionBy(*VISITOR).orderBy("start")
     idle = wall_seconds(F.col("start")) - wall_seconds(F.lag("end").over(in_order))
     minutes = minutes.withColumn("new", F.when(idle > gap_minutes * 60, 1).otherwise(0))
     minutes = minutes.withColumn("session", F.sum("new").over(in_order)).withColumn("next", F.expr(
-        "lead(first) IGNORE NULLS OVER (PARTITION BY ip, user_agent, session ORDER BY minute)"))
-    moves = moves.unionByName(minutes.where("page is not null").select(*VISITOR, "page", "next", F.lit(1).cast("bigint").alias("n")))
+        "lead(first) IGNORE NULLS OVER (PARTITION BY ip, user_agent, session ORDER BY start)"))
+    moves = moves.unionByName(minutes.where("page is not null").select(*VISITOR, "page", "next"))
 
-    found = moves.groupBy("page", "next", *VISITOR).agg(F.sum("n").alias("n")).groupBy("page", "next").agg(
-        F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("visitors"))
-    total = found.groupBy("page").agg(F.sum("transitions").alias("total"))
+    made = moves.groupBy("page", "next", *VISITOR).agg(F.count(F.lit(1)).alias("n"))
+    found = made.groupBy("page", "next").agg(F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("visitors"))
+    total = made.groupBy("page").agg(F.sum("n").alias("total"))
     return found.join(total, "page").select(
         F.col("page").alias("from_url"), F.col("next").alias("to_url"), "transitions", "visitors",
         (F.col("transitions") / F.col("total")).alias("share"))

@@ -58,6 +58,23 @@ def test_transitions_skip_requests_without_a_page_but_keep_the_visit(spark):
         ("/a", "/b", 1, 1, 0.25), ("/b", "/b", 1, 1, 0.5), ("/b", "/a", 1, 1, 0.5), ("/a", None, 3, 2, 0.75)], key=str)
 
 
+def test_transitions_read_the_log_once(spark):
+    rows = [(i, f"1.1.1.{i % 3}", "x", f"01/Mar/2026:10:00:{i:02}", 10, 1, f"/{i % 4}") for i in range(60)]
+    found = V.page_transitions(spark.createDataFrame(rows, ACCESS))
+    assert sum(r.transitions for r in found.collect()) == 60
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[0].count("Scan ExistingRDD") == 1
+
+
+def test_transitions_of_repeated_lines_and_unnamed_visitors(spark):
+    line = (1, None, None, "01/Mar/2026:10:00:00", 10, 1, "/a")
+    rows = [line, line, (2, None, None, "01/Mar/2026:10:05:00", 10, 1, ""), (3, "1.1.1.1", None, "01/Mar/2026:10:05:00", 10, 1, None),
+            (4, None, None, None, None, 1, "/b")]
+    found = V.page_transitions(spark.createDataFrame(rows, ACCESS).repartition(3))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([("/a", "/a", 1, 1, 0.5), ("/a", "", 1, 1, 0.5), ("", None, 1, 1, 1.0)], key=str)
+    assert V.page_transitions(spark.createDataFrame([], ACCESS)).count() == 0
+
+
 def test_audience_counts_each_visitor_once_per_site(spark):
     logs = spark.createDataFrame([("a", "HTTP://News.Example/x"), ("a", "http://news.example?q"), ("b", "https://news.example"), ("b", "/local"),
                                   ("c", "http:///nowhere")], "ip string, request string")
