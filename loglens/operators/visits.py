page_transitions: count moves within a minute in a step of their own

Symptom: since the log is shuffled once, large logs made a task hold more rows and spill.
Evidence: on 4 million log lines a task's peak memory was 822 MB with 57 MB spilled; it was 453 MB without spill when the log was shuffled twice.
Fix: sum up the moves within a minute before they join those between minutes, so that sorting is spread over all tasks again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 551 -> 330 s, shuffle 1.32 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.13 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 226 -> 235 MB; at 6 GB of input CPU 1862 -> 1392 s, shuffle 7.67 -> 5.20 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 0.81 GB, longest task 35 -> 42 s, peak JVM execution memory of a task 705 -> 772 MB; with hot keys, at 1 GB of input CPU 501 -> 422 s, shuffle 1.32 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.13 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 226 -> 235 MB.

@@ -60,7 +60,7 @@ def page_transitions(access: DataFrame, gap_minutes: int = 30) -> DataFrame:
     rows = rows.withColumn("minute", F.floor(wall_seconds(F.col("time")) / 60))
     rows = rows.withColumn("next", F.expr(
         "lead(page) IGNORE NULLS OVER (PARTITION BY ip, user_agent, minute ORDER BY time, line_id)"))
-    moves = rows.where("page is not null and next is not null").select(*VISITOR, "page", "next")
+    moves = rows.where("page is not null and next is not null").groupBy(*VISITOR, "page", "next").agg(F.count(F.lit(1)).alias("n"))
 
     at = F.when(F.col("page").isNotNull(), F.struct("time", "line_id"))
     minutes = rows.groupBy(*VISITOR, "minute").agg(
@@ -71,9 +71,9 @@ def page_transitions(access: DataFrame, gap_minutes: int = 30) -> DataFrame:
     minutes = minutes.withColumn("new", F.when(idle > gap_minutes * 60, 1).otherwise(0))
     minutes = minutes.withColumn("session", F.sum("new").over(in_order)).withColumn("next", F.expr(
         "lead(first) IGNORE NULLS OVER (PARTITION BY ip, user_agent, session ORDER BY start)"))
-    moves = moves.unionByName(minutes.where("page is not null").select(*VISITOR, "page", "next"))
+    moves = moves.unionByName(minutes.where("page is not null").select(*VISITOR, "page", "next", F.lit(1).cast("bigint").alias("n")))
 
-    made = moves.groupBy("page", "next", *VISITOR).agg(F.count(F.lit(1)).alias("n"))
+    made = moves.groupBy("page", "next", *VISITOR).agg(F.sum("n").alias("n"))
     found = made.groupBy("page", "next").agg(F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("visitors"))
     total = made.groupBy("page").agg(F.sum("n").alias("total"))
     return found.join(total, "page").select(
